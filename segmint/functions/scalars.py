@@ -22,24 +22,23 @@ def _col(c) -> Column:
 def parse_order_date(text) -> Column:
     """Text -> TIMESTAMP_NTZ, null unless it is an exact, real date and time.
 
-    Only the two layouts above are accepted, without padding. The fields are
-    assembled with ``try_make_timestamp_ntz``, which rejects impossible dates
-    such as February 30; seconds must also be below 60.
+    Only the two layouts above are accepted, without padding. Once the layout
+    matches, the fields sit at fixed positions; ``try_make_timestamp_ntz``
+    assembles them and rejects impossible dates such as February 30. Seconds
+    must also be below 60.
     """
     t = _col(text)
-    ok = t.rlike(ORDER_DATE_PATTERN)
-
-    def part(i):
-        return F.regexp_extract(t, ORDER_DATE_PATTERN, i)
-
-    has_time = part(4) != ""
-    hour = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(6).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(7).cast("int")).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hour, minute, second.cast("decimal(8,6)"))
-    return F.when(ok & (second < 60), ts).cast("timestamp_ntz")
+
+    def field(start, length):
+        return F.substring(t, start, length).try_cast("int")
+
+    has_time = F.length(t) == 19
+    hour = F.when(has_time, field(12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, field(15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, field(18, 2)).otherwise(F.lit(0))
+    ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), hour, minute,
+                                  second.cast("decimal(8,6)"))
+    return F.when(t.rlike(ORDER_DATE_PATTERN) & (second < 60), ts).cast("timestamp_ntz")
 
 
 def calendar_columns(ts) -> dict[str, Column]:

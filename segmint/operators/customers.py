@@ -41,6 +41,7 @@ def customer_lines_summary(lines: DataFrame) -> DataFrame:
                     for i, c in enumerate(MONTH_COLUMNS, start=1)]
     return (orders.groupBy("customer_id")
             .agg(F.max("order_ts").alias("last_ts"),
+                 F.min("order_ts").alias("first_ts"),
                  F.count(F.lit(1)).alias("frequency"),
                  F.sum("amount").alias("monetary"),
                  F.coalesce(F.sum("discount"), F.lit(0).cast("decimal(28,2)")).alias("discount"),

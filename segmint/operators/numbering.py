@@ -5,13 +5,13 @@ one task. Instead the rows are range-partitioned on the ordering (with a
 unique tie-breaker, so a hot value still splits across partitions), sorted
 within each partition and numbered locally. The partitioned result is
 checkpointed so the per-partition counts and the final numbers see the very
-same partitions, then each partition's offset is added. Only one count per
-partition reaches the driver.
+same partitions; then each partition's offset is added. Only one count per
+(partition, group) reaches the driver.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from segmint.session import cut_lineage
 
 _PART = "_range_part"
 _LOCAL = "_range_local"
+_SEP = "\u0001"
+
+# Numbering per group keeps one offset per (partition, group) in the plan.
+MAX_GROUPS = 1000
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -28,26 +32,14 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_global_position(df: DataFrame, order_by: list, name: str = "pos",
-                         num_partitions: int | None = None) -> DataFrame:
-    """Add a zero-based position column following ``order_by`` (a total order).
-
-    ``order_by`` must identify rows uniquely, for example a value followed by
-    a key; otherwise positions among equal rows are arbitrary.
-    """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+def _ranged(df: DataFrame, order_cols: list[Column], num_partitions: int | None) -> DataFrame:
     n = _partitions(df, num_partitions)
     ranged = (df.repartitionByRange(n, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    ranged = cut_lineage(ranged)
-    counts = {r[_PART]: r["n"] for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = sorted(counts)
-    starts = [0, *accumulate(counts[p] for p in parts)][:-1]
-    offset = _lookup(dict(zip(parts, starts)), F.col(_PART))
-    return ranged.withColumn(name, (offset + F.col(_LOCAL)).cast("long")).drop(_PART, _LOCAL)
+    return cut_lineage(ranged)
 
 
 def _lookup(mapping: dict, key: Column) -> Column:
@@ -59,21 +51,51 @@ def _lookup(mapping: dict, key: Column) -> Column:
     return F.element_at(F.create_map(*pairs), key)
 
 
-def number_within_groups(df: DataFrame, group_col: str, order_by: list, name: str = "sno",
+def _cols(cols) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in cols]
+
+
+def with_global_position(df: DataFrame, order_by: list, name: str = "pos",
                          num_partitions: int | None = None) -> DataFrame:
+    """Add a zero-based position following ``order_by``, which must order rows totally."""
+    ranged = _ranged(df, _cols(order_by), num_partitions)
+    counts = {r[_PART]: r["n"] for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, running = {}, 0
+    for p in sorted(counts):
+        offsets[p] = running
+        running += counts[p]
+    offset = _lookup(offsets, F.col(_PART))
+    return ranged.withColumn(name, (offset + F.col(_LOCAL)).cast("long")).drop(_PART, _LOCAL)
+
+
+def number_within_groups(df: DataFrame, group_col: str, order_by: list, name: str = "sno",
+                         num_partitions: int | None = None) -> tuple[DataFrame, dict]:
     """Zero-based numbering restarting for each value of ``group_col``.
 
-    One global numbering over ``(group_col, *order_by)``; each group's first
-    position is subtracted. ``group_col`` must take few values (such as the
-    four report grains): their starts travel as a literal map, and more than
-    ``MAX_GROUPS`` values is refused.
+    Returns the numbered frame and the row count of every group. One range
+    partitioning over ``(group_col, *order_by)`` serves all groups. Inside a
+    partition rows are sorted by group first, so a row's number is its local
+    index, plus the group's rows in earlier partitions, minus the rows of
+    smaller groups in its own partition. ``group_col`` must take few values
+    (such as metrics or report grains); more than ``MAX_GROUPS`` is refused.
     """
-    numbered = with_global_position(df, [group_col, *order_by], "_gpos", num_partitions)
-    starts = numbered.groupBy(group_col).agg(F.min("_gpos").alias("_gstart")).limit(MAX_GROUPS + 1).collect()
-    if len(starts) > MAX_GROUPS:
+    ranged = _ranged(df, _cols([group_col, *order_by]), num_partitions)
+    rows = ranged.groupBy(_PART, group_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    per_part = defaultdict(dict)
+    groups = set()
+    for r in rows:
+        per_part[r[_PART]][r[group_col]] = r["n"]
+        groups.add(r[group_col])
+    if len(groups) > MAX_GROUPS:
         raise ValueError(f"{group_col} has more than {MAX_GROUPS} values; number per group differently")
-    start = _lookup({r[group_col]: r["_gstart"] for r in starts}, F.col(group_col))
-    return numbered.withColumn(name, F.col("_gpos") - start).drop("_gpos")
-
-
-MAX_GROUPS = 1000
+    seen = defaultdict(int)
+    offsets = {}
+    for p in sorted(per_part):
+        smaller = 0
+        for g in sorted(per_part[p]):
+            offsets[f"{p}{_SEP}{g}"] = seen[g] - smaller
+            smaller += per_part[p][g]
+            seen[g] += per_part[p][g]
+    key = F.concat_ws(_SEP, F.col(_PART).cast("string"), F.col(group_col).cast("string"))
+    numbered = ranged.withColumn(name, (F.col(_LOCAL) + _lookup(offsets, key)).cast("long")).drop(_PART, _LOCAL)
+    return numbered, dict(seen)

@@ -42,9 +42,7 @@ def exact_quantiles(df: DataFrame, metrics: list[str], key: str,
     values spread over several range partitions.
     """
     long_form = _long_form(df, metrics, key)
-    numbered = number_within_groups(long_form, "metric", ["value", key], name="rank")
-    sizes = {r["metric"]: r["n"] for r in
-             numbered.groupBy("metric").agg(F.count(F.lit(1)).alias("n")).collect()}
+    numbered, sizes = number_within_groups(long_form, "metric", ["value", key], name="rank")
     wanted = {}
     for m, n in sizes.items():
         for p in probs:

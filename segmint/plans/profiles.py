@@ -82,7 +82,13 @@ class ProfileRun:
 
     @cached_property
     def bounds(self):
-        return self.bounds_frame.first()
+        """Latest order time and year span, read from the checkpointed customer frame."""
+        row = self.customer_base.agg(F.max("last_ts").alias("latest_ts"),
+                                     F.min("first_ts").alias("first_ts")).first()
+        first_year = row["first_ts"].year if row["first_ts"] else None
+        last_year = row["latest_ts"].year if row["latest_ts"] else None
+        span = last_year - first_year if first_year is not None else None
+        return {"latest_ts": row["latest_ts"], "first_year": first_year, "last_year": last_year, "span": span}
 
     @property
     def span(self):
@@ -91,17 +97,19 @@ class ProfileRun:
     # -- customer grain ------------------------------------------------------------
     @cached_property
     def customer_base(self) -> DataFrame:
-        """Checkpointed customer frame: RFM, range, discount, month mix, first-year sales, channels."""
+        """Checkpointed customer frame: RFM inputs, range, discount, month mix, first-year sales, channels.
+
+        Recency needs the dataset's latest order time, which is read from
+        this frame afterwards, so the populations are computed only once.
+        """
         summary = customers.customer_lines_summary(self.profile_lines)
-        latest = _ntz_literal(self.bounds["latest_ts"])
         base = (summary
                 .join(customers.customer_product_range(self.profile_lines), "customer_id", "left")
                 .join(customers.first_year_sales(self.clean_orders), "customer_id", "left")
                 .join(customers.channel_counts(self.raw_orders, self.config.retail_channel,
                                                self.config.website_channel), "customer_id", "left"))
         base = base.select(
-            "customer_id",
-            customers.whole_days_between(F.col("last_ts"), latest).alias("recency"),
+            "customer_id", "last_ts", "first_ts",
             F.col("frequency").cast("long").alias("frequency"),
             F.col("monetary").cast("decimal(28,2)").alias("monetary"),
             F.coalesce(F.col("product_range"), F.lit(0)).cast("long").alias("product_range"),
@@ -112,6 +120,13 @@ class ProfileRun:
             F.coalesce("website", F.lit(0)).cast("long").alias("website"))
         return cut_lineage(base)
 
+    @cached_property
+    def customer_frame(self) -> DataFrame:
+        """The customer frame with recency in whole days to the latest order."""
+        latest = _ntz_literal(self.bounds["latest_ts"])
+        return self.customer_base.withColumn(
+            "recency", customers.whole_days_between(F.col("last_ts"), latest))
+
     @cached_property
     def totals(self):
         return self.customer_base.agg(F.count(F.lit(1)).alias("customers"),
@@ -119,7 +134,7 @@ class ProfileRun:
 
     @cached_property
     def quartiles(self) -> dict:
-        return quantiles.exact_quantiles(self.customer_base, RFM, "customer_id", self.config.quantile_probs)
+        return quantiles.exact_quantiles(self.customer_frame, RFM, "customer_id", self.config.quantile_probs)
 
     # -- metrics -------------------------------------------------------------------
     @cached_property
@@ -143,7 +158,7 @@ class ProfileRun:
     @cached_property
     def scores(self) -> DataFrame:
         q = self.quartiles
-        b = self.customer_base
+        b = self.customer_frame
         r = rules.quartile_score("recency", *q["recency"], best_high=False)
         f = rules.quartile_score("frequency", *q["frequency"], best_high=True)
         m = rules.quartile_score("monetary", *q["monetary"], best_high=True)
@@ -168,7 +183,7 @@ class ProfileRun:
     @cached_property
     def labelled(self) -> DataFrame:
         """Every profile column except the loyalty tier, one row per customer."""
-        b = self.customer_base
+        b = self.customer_frame
         metrics = self.value_metrics.select("customer_id", "discount_ratio")
         demo = self.demographics.select("customer_id", "income", "age_band")
         share = customers.online_share()
@@ -260,7 +275,7 @@ def dataset_bounds(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
     """Recency, frequency and monetary value per customer."""
-    return run(spark, source).customer_base.select("customer_id", *RFM)
+    return run(spark, source).customer_frame.select("customer_id", *RFM)
 
 
 def customer_range_discount(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from segmint.plans import profiles, profiles_sql
+from segmint.plans import profiles, profiles_sql, reports, reports_sql
 from tests.conftest import assert_same_rows, duck_for, scale_dir
 
 CASES = {
@@ -59,3 +59,32 @@ def test_matches_sql(spark, name, scale):
     want = cur.fetchall()
     assert cols == df.columns
     assert_same_rows(got, want, cols)
+
+
+REPORT_CASES = {
+    "region_lookup": (reports.region_lookup, reports_sql.REGION_LOOKUP_SQL),
+    "lookup_conflicts": (reports.lookup_conflicts, reports_sql.LOOKUP_CONFLICTS_SQL),
+    "calendar_parts": (reports.calendar_parts, reports_sql.CALENDAR_PARTS_SQL),
+    "report_lines": (reports.report_lines, reports_sql.REPORT_LINES_SQL),
+    "rollup_year": (reports.rollup_year, reports_sql.ROLLUP_YEAR_SQL),
+    "rollup_quarter": (reports.rollup_quarter, reports_sql.ROLLUP_QUARTER_SQL),
+    "rollup_month": (reports.rollup_month, reports_sql.ROLLUP_MONTH_SQL),
+    "rollup_week": (reports.rollup_week, reports_sql.ROLLUP_WEEK_SQL),
+    "segment_period_report": (reports.segment_period_report, reports_sql.SEGMENT_PERIOD_REPORT_SQL),
+    "audit_counts": (reports.audit_counts, reports_sql.AUDIT_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(REPORT_CASES))
+def test_report_matches_sql(spark, name, scale):
+    fn, sql = REPORT_CASES[name]
+    folder = scale_dir(scale)
+    df = fn(spark, folder)
+    got = df.collect()
+    con = duck_for(folder)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    want = cur.fetchall()
+    assert cols == df.columns
+    assert_same_rows(got, want, cols)
