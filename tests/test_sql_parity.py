@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from segmint.plans import profiles, profiles_sql, reports, reports_sql
+from segmint.plans import analytics, analytics_sql, profiles, profiles_sql, reports, reports_sql
 from tests.conftest import assert_same_rows, duck_for, scale_dir
 
 CASES = {
@@ -88,3 +88,34 @@ def test_report_matches_sql(spark, name, scale):
     want = cur.fetchall()
     assert cols == df.columns
     assert_same_rows(got, want, cols)
+
+
+ANALYTICS_CASES = {
+    "orphan_lines": (analytics.orphan_lines, analytics_sql.ORPHAN_LINES_SQL),
+    "staff_purchase_audit": (analytics.staff_purchase_audit, analytics_sql.STAFF_PURCHASE_AUDIT_SQL),
+    "order_quality_report": (analytics.order_quality_report, analytics_sql.ORDER_QUALITY_REPORT_SQL),
+    "channel_mix_by_region_year": (analytics.channel_mix_by_region_year, analytics_sql.CHANNEL_MIX_BY_REGION_YEAR_SQL),
+    "first_purchase_cohorts": (analytics.first_purchase_cohorts, analytics_sql.FIRST_PURCHASE_COHORTS_SQL),
+    "product_customer_reach": (analytics.product_customer_reach, analytics_sql.PRODUCT_CUSTOMER_REACH_SQL),
+    "segment_revenue_share": (analytics.segment_revenue_share, analytics_sql.SEGMENT_REVENUE_SHARE_SQL),
+    "demographic_segment_mix": (analytics.demographic_segment_mix, analytics_sql.DEMOGRAPHIC_SEGMENT_MIX_SQL),
+    "region_segment_mix": (analytics.region_segment_mix, analytics_sql.REGION_SEGMENT_MIX_SQL),
+    "top_customers_per_segment": (analytics.top_customers_per_segment, analytics_sql.TOP_CUSTOMERS_PER_SEGMENT_SQL),
+    "segment_migration": (analytics.segment_migration, analytics_sql.SEGMENT_MIGRATION_SQL),
+    "segment_value_summary": (analytics.segment_value_summary, analytics_sql.SEGMENT_VALUE_SUMMARY_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(ANALYTICS_CASES))
+def test_analytics_matches_sql(spark, name, scale):
+    fn, sql = ANALYTICS_CASES[name]
+    folder = scale_dir(scale)
+    df = fn(spark, folder)
+    got = df.collect()
+    con = duck_for(folder)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    want = cur.fetchall()
+    assert cols == df.columns
+    assert_same_rows(got, want, cols)
