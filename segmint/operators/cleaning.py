@@ -70,24 +70,20 @@ def version_conflicts(order_header: DataFrame) -> DataFrame:
 
 def validate_headers(order_header: DataFrame) -> DataFrame:
     """One row per order_id with a parsed ``order_ts`` and its first defect (null when good)."""
-    merged = merge_order_versions(order_header)
+    merged = merge_order_versions(order_header).withColumn("_ts", parse_order_date("order_date"))
     conflict = F.col("top_rows") > 1
-    order_ts = parse_order_date("order_date")
     defect = (F.when(conflict, "version_conflict")
               .when(F.col("customer_id").isNull(), "no_customer")
               .when(F.col("order_date").isNull(), "no_date")
-              .when(order_ts.isNull(), "bad_date")
+              .when(F.col("_ts").isNull(), "bad_date")
               .when(F.col("total").isNull() | (F.col("total") <= 0), "bad_total"))
-
-    def unless_conflict(c):
-        return F.when(~conflict, c)
-
+    keep = ~conflict
     return merged.select(
         "order_id",
-        unless_conflict(F.col("customer_id")).alias("customer_id"),
-        unless_conflict(F.col("channel")).alias("channel"),
-        unless_conflict(F.col("total")).alias("total"),
-        unless_conflict(order_ts).alias("order_ts"),
+        F.when(keep, F.col("customer_id")).alias("customer_id"),
+        F.when(keep, F.col("channel")).alias("channel"),
+        F.when(keep, F.col("total")).alias("total"),
+        F.when(keep, F.col("_ts")).alias("order_ts"),
         "loaded_at",
         defect.alias("defect"),
     )
