@@ -56,7 +56,7 @@ class ProfileRun:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return cleaning.validate_lines(self.tables.order_detail, self.tables.order_header)
+        return cleaning.validate_lines(self.tables.order_detail, self.headers)
 
     @cached_property
     def raw_orders(self) -> DataFrame:
