@@ -253,3 +253,29 @@ def approx_segment_customers(spark: SparkSession, source: str) -> DataFrame:
             .agg(F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_est"),
                  F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
                  F.count(F.lit(1)).cast("long").alias("orders")))
+
+
+def segment_list_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Customers whose published micro segment differs between a scope's two latest list versions.
+
+    A version is one publication time of a (project, widget) scope. For each
+    scope the latest and the previous version are compared customer by
+    customer: ``moved`` (both present, different segment), ``entered`` (only
+    in the latest) or ``left`` (only in the previous).
+    """
+    hist = load_tables(spark, source).segment_list_history
+    scope = ["project_id", "widget_id"]
+    versions = hist.select(*scope, "created_at").distinct()
+    ranked = versions.withColumn("_v", F.dense_rank().over(Window.partitionBy(*scope).orderBy(F.col("created_at").desc())))
+    tagged = (hist.join(ranked.where(F.col("_v") <= 2), [*scope, "created_at"], "inner")
+              .groupBy(*scope, "_v", "customer_id").agg(F.min("micro_segment").alias("seg")))
+    cur = tagged.where(F.col("_v") == 1).select(*scope, "customer_id", F.col("seg").alias("current_segment"),
+                                               F.lit(True).alias("_c"))
+    prev = tagged.where(F.col("_v") == 2).select(*scope, "customer_id", F.col("seg").alias("previous_segment"),
+                                                F.lit(True).alias("_p"))
+    has_prev = ranked.where(F.col("_v") == 2).select(*scope)
+    both = cur.join(prev, [*scope, "customer_id"], "full").join(has_prev, scope, "left_semi")
+    kind = (F.when(F.col("_p").isNull(), "entered").when(F.col("_c").isNull(), "left")
+            .when(~F.col("previous_segment").eqNullSafe(F.col("current_segment")), "moved"))
+    return (both.withColumn("change", kind).where(F.col("change").isNotNull())
+            .select(*scope, "customer_id", "previous_segment", "current_segment", "change"))

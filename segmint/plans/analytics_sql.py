@@ -108,3 +108,23 @@ SELECT micro_segment, CAST(count(*) AS BIGINT) AS customers, avg(recency::DOUBLE
   avg(monetary::DOUBLE / frequency / n * rate * (SELECT span FROM bounds) / 2) AS avg_lifetime_value
 FROM labelled3, totals GROUP BY micro_segment
 """)
+
+SEGMENT_LIST_CHANGES_SQL = """
+WITH versions AS (
+  SELECT project_id, widget_id, created_at,
+    dense_rank() OVER (PARTITION BY project_id, widget_id ORDER BY created_at DESC) AS v
+  FROM (SELECT DISTINCT project_id, widget_id, created_at FROM segment_list_history)
+), tagged AS (
+  SELECT h.project_id, h.widget_id, v.v, h.customer_id, min(h.micro_segment) AS seg
+  FROM segment_list_history h JOIN versions v USING (project_id, widget_id, created_at)
+  WHERE v.v <= 2 GROUP BY ALL
+), cur AS (SELECT * FROM tagged WHERE v = 1), prev AS (SELECT * FROM tagged WHERE v = 2),
+scopes AS (SELECT DISTINCT project_id, widget_id FROM versions WHERE v = 2)
+SELECT coalesce(c.project_id, p.project_id) AS project_id, coalesce(c.widget_id, p.widget_id) AS widget_id,
+  coalesce(c.customer_id, p.customer_id) AS customer_id, p.seg AS previous_segment, c.seg AS current_segment,
+  CASE WHEN p.customer_id IS NULL THEN 'entered' WHEN c.customer_id IS NULL THEN 'left' ELSE 'moved' END AS change
+FROM cur c FULL OUTER JOIN prev p ON c.project_id = p.project_id AND c.widget_id = p.widget_id
+  AND c.customer_id = p.customer_id
+WHERE (coalesce(c.project_id, p.project_id), coalesce(c.widget_id, p.widget_id)) IN (SELECT (project_id, widget_id) FROM scopes)
+  AND (p.customer_id IS NULL OR c.customer_id IS NULL OR p.seg IS DISTINCT FROM c.seg)
+"""

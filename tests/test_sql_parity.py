@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from segmint.operators.lookups import KeyConflict
 from segmint.plans import analytics, analytics_sql, profiles, profiles_sql, reports, reports_sql
 from tests.conftest import assert_same_rows, duck_for, scale_dir
 
@@ -75,10 +76,27 @@ REPORT_CASES = {
 }
 
 
+# The odd tables hold a state code that normalises to one key but names two
+# regions; every query that looks up regions must refuse to run on them.
+REGION_QUERIES = {"region_lookup", "report_lines", "rollup_year", "rollup_quarter", "rollup_month",
+                  "rollup_week", "segment_period_report", "audit_counts", "channel_mix_by_region_year",
+                  "region_segment_mix", "segment_revenue_share"}
+
+
+def _refuses_conflicting_lookup(spark, fn, name, scale) -> bool:
+    if scale != "odd" or name not in REGION_QUERIES:
+        return False
+    with pytest.raises(KeyConflict):
+        fn(spark, scale_dir(scale)).collect()
+    return True
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORT_CASES))
 def test_report_matches_sql(spark, name, scale):
     fn, sql = REPORT_CASES[name]
+    if _refuses_conflicting_lookup(spark, fn, name, scale):
+        return
     folder = scale_dir(scale)
     df = fn(spark, folder)
     got = df.collect()
@@ -103,6 +121,7 @@ ANALYTICS_CASES = {
     "top_customers_per_segment": (analytics.top_customers_per_segment, analytics_sql.TOP_CUSTOMERS_PER_SEGMENT_SQL),
     "segment_migration": (analytics.segment_migration, analytics_sql.SEGMENT_MIGRATION_SQL),
     "segment_value_summary": (analytics.segment_value_summary, analytics_sql.SEGMENT_VALUE_SUMMARY_SQL),
+    "segment_list_changes": (analytics.segment_list_changes, analytics_sql.SEGMENT_LIST_CHANGES_SQL),
 }
 
 
@@ -110,6 +129,8 @@ ANALYTICS_CASES = {
 @pytest.mark.parametrize("name", sorted(ANALYTICS_CASES))
 def test_analytics_matches_sql(spark, name, scale):
     fn, sql = ANALYTICS_CASES[name]
+    if _refuses_conflicting_lookup(spark, fn, name, scale):
+        return
     folder = scale_dir(scale)
     df = fn(spark, folder)
     got = df.collect()
@@ -119,3 +140,11 @@ def test_analytics_matches_sql(spark, name, scale):
     want = cur.fetchall()
     assert cols == df.columns
     assert_same_rows(got, want, cols)
+
+
+def test_repeated_code_with_two_regions(spark):
+    # The same code text twice is one code: the listing skips it, the lookup still refuses it.
+    rows = {r.state_key: r for r in reports.lookup_conflicts(spark, scale_dir("odd")).collect()}
+    assert "fq" not in rows
+    with pytest.raises(KeyConflict):
+        reports.region_lookup(spark, scale_dir("odd")).collect()
