@@ -1,6 +1,6 @@
 """Dimension lookups: demographics per customer and the state-to-region lookup.
 
-Both enforce their key contract with a check that raises: a customer with two
+Both enforce their key rule with a check that raises: a customer with two
 different demographic rows, or two state codes that normalise alike but name
 different regions, would otherwise multiply customers or revenue in a join.
 """

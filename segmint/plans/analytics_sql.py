@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics reports."""
+"""SQL restatements (DuckDB dialect) for the analytics reports."""
 
 from segmint.plans.profiles_sql import ORDER_POPULATIONS_CTES, _LABEL_CTES
 from segmint.plans.reports_sql import REPORT_LINES_CTES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile queries.
+"""SQL restatements (DuckDB dialect) for the profile queries.
 
 Each constant restates one query's result declaratively over the raw tables
 (order_header, order_detail, customer_detail, employee_detail,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report queries.
+"""SQL restatements (DuckDB dialect) for the report queries.
 
 The report line population restated over the raw tables, then each rollup
 and the numbered period report, for comparison with the Spark jobs.

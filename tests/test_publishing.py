@@ -18,6 +18,7 @@ T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _history(spark):
+    # made-up published rows for the test: three scopes of two projects
     rows = [("p1", "SEGLIST", 0, "CU1", "Failed", "Core", None, "Y", T0),
             ("p1", "SEGLIST", 1, "CU2", "Failed", "Core", "Low Loyalty", None, T0),
             ("p2", "SEGLIST", 0, "CU1", "Best Customer", "Core", None, "Y", T0),
