@@ -274,8 +274,15 @@ def dataset_bounds(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
-    """Recency, frequency and monetary value per customer."""
-    return run(spark, source).customer_frame.select("customer_id", *RFM)
+    """Recency, frequency and monetary value per customer.
+
+    Only the line summary is needed; the dataset's latest order time is a
+    scalar subquery over the same summary, evaluated once inside the plan.
+    """
+    r = run(spark, source)
+    summary = customers.customer_lines_summary(r.profile_lines)
+    latest = summary.agg(F.max("last_ts")).scalar()
+    return customers.customer_rfm(summary, latest)
 
 
 def customer_range_discount(spark: SparkSession, source: str) -> DataFrame:
