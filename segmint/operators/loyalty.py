@@ -129,6 +129,27 @@ def assign_tiers(metrics: DataFrame, model: LoyaltyModel, keep=("customer_id",))
     return z.withColumn("_idx", idx).withColumn("loyalty_tier", tier)
 
 
+def tier_expression(model: LoyaltyModel, features: dict) -> Column:
+    """The tier of the nearest stored centre, computed from feature expressions of the same row."""
+    zs = []
+    for (feat, _), mean, std in zip(FEATURES, model.scaling.means, model.scaling.stds):
+        if std is None or std == 0 or mean is None:
+            zs.append(F.lit(0.0))
+        else:
+            zs.append((features[feat] - F.lit(mean)) / F.lit(std))
+    centres = [c for _, c, _ in model.centres]
+    names = [t for t, _, _ in model.centres]
+    if not names:
+        return F.lit(None).cast("string")
+    dists = [sum(((z - F.lit(float(c))) ** 2 for z, c in zip(zs, centre)), F.lit(0.0)) for centre in centres]
+    best, best_d = F.lit(names[0]), dists[0]
+    for name, d in zip(names[1:], dists[1:]):
+        closer = d < best_d
+        best = F.when(closer, F.lit(name)).otherwise(best)
+        best_d = F.when(closer, d).otherwise(best_d)
+    return best
+
+
 def clusters_frame(metrics: DataFrame, fitted_z: DataFrame, centres: list) -> DataFrame:
     """Customer -> cluster index and the coordinates of its centre."""
     idx = nearest(centres)

@@ -137,13 +137,11 @@ class ProfileRun:
         return quantiles.exact_quantiles(self.customer_frame, RFM, "customer_id", self.config.quantile_probs)
 
     # -- metrics -------------------------------------------------------------------
-    @cached_property
-    def value_metrics(self) -> DataFrame:
+    def _metric_columns(self) -> dict:
         n = self.totals["customers"] or 0
         total_orders = self.totals["total_orders"] or 0
         rate = (total_orders / n) if n else None
         span = self.span
-        b = self.customer_base
         m = F.col("monetary").cast("double")
         vpv = m / F.col("frequency").cast("double")
         disc = F.col("discount").cast("double")
@@ -151,23 +149,30 @@ class ProfileRun:
         apv = vpv / F.lit(float(n)) if n else F.lit(None).cast("double")
         acv = apv * F.lit(rate) if rate is not None else F.lit(None).cast("double")
         ltv = acv * F.lit(float(span) / 2.0) if span is not None else F.lit(None).cast("double")
-        return b.select("customer_id", vpv.alias("value_per_visit"), ratio.alias("discount_ratio"),
-                        apv.alias("purchase_value"), acv.alias("customer_value"),
-                        ltv.alias("lifetime_value"))
+        return {"value_per_visit": vpv, "discount_ratio": ratio, "purchase_value": apv,
+                "customer_value": acv, "lifetime_value": ltv}
 
     @cached_property
-    def scores(self) -> DataFrame:
+    def value_metrics(self) -> DataFrame:
+        cols = self._metric_columns()
+        return self.customer_base.select("customer_id", *[c.alias(k) for k, c in cols.items()])
+
+    def _score_columns(self) -> dict:
         q = self.quartiles
-        b = self.customer_frame
-        r = rules.quartile_score("recency", *q["recency"], best_high=False)
-        f = rules.quartile_score("frequency", *q["frequency"], best_high=True)
-        m = rules.quartile_score("monetary", *q["monetary"], best_high=True)
-        scored = b.select("customer_id", r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
-        return scored.select(
-            "*",
-            F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
-                     F.col("m_score").cast("string")).alias("rfm_code"),
-            (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total"))
+        return {"r_score": rules.quartile_score("recency", *q["recency"], best_high=False),
+                "f_score": rules.quartile_score("frequency", *q["frequency"], best_high=True),
+                "m_score": rules.quartile_score("monetary", *q["monetary"], best_high=True)}
+
+    @staticmethod
+    def _code_columns() -> list:
+        return [F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                         F.col("m_score").cast("string")).alias("rfm_code"),
+                (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int").alias("rfm_total")]
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        scored = self.customer_frame.select("customer_id", *[c.alias(k) for k, c in self._score_columns().items()])
+        return scored.select("*", *self._code_columns())
 
     def growth_pct(self):
         span = self.span
@@ -183,12 +188,12 @@ class ProfileRun:
     @cached_property
     def labelled(self) -> DataFrame:
         """Every profile column except the loyalty tier, one row per customer."""
-        b = self.customer_frame
-        metrics = self.value_metrics.select("customer_id", "discount_ratio")
         demo = self.demographics.select("customer_id", "income", "age_band")
         share = customers.online_share()
-        df = (b.join(self.scores, "customer_id").join(metrics, "customer_id")
-              .join(demo, "customer_id", "left"))
+        scored = self.customer_frame.select(
+            "*", *[c.alias(k) for k, c in self._score_columns().items()],
+            self._metric_columns()["discount_ratio"].alias("discount_ratio"))
+        df = scored.select("*", *self._code_columns()).join(demo, "customer_id", "left")
         df = df.select(
             "*",
             rules.micro_segment().alias("micro_segment"),
@@ -216,13 +221,22 @@ class ProfileRun:
         return loyalty.fit_loyalty_model(self.value_metrics, k=self.config.clusters,
                                          seed=self.config.seed, max_iter=self.config.max_iter)
 
+    def tier_column(self):
+        cols = self._metric_columns()
+        return loyalty.tier_expression(self.loyalty_model, {f: cols[f] for f, _ in loyalty.FEATURES})
+
     @cached_property
     def tiers(self) -> DataFrame:
-        return loyalty.assign_tiers(self.value_metrics, self.loyalty_model).select("customer_id", "loyalty_tier")
+        return self.customer_base.select("customer_id", self.tier_column().alias("loyalty_tier"))
+
+    @cached_property
+    def labelled_with_tier(self) -> DataFrame:
+        """Every profile column and the published income band, one row per customer."""
+        return self.labelled.withColumn("loyalty_tier", self.tier_column())
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return self.labelled.join(self.tiers, "customer_id", "left").select(*PROFILE_COLUMNS)
+        return self.labelled_with_tier.select(*PROFILE_COLUMNS)
 
 
 def run(spark: SparkSession, source: str, config: SegmentationConfig = DEFAULT_CONFIG) -> ProfileRun:

@@ -93,7 +93,7 @@ def segment_list_rows(list_rows: DataFrame, created_at) -> DataFrame:
 
 def _profile_rows(run: ProfileRun) -> DataFrame:
     """Profiles plus the income band, as published."""
-    return run.labelled.join(run.tiers, "customer_id", "left")
+    return run.labelled_with_tier
 
 
 def _store(spark: SparkSession, store_root: str | None) -> PublishStore:
