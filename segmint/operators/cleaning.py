@@ -89,18 +89,17 @@ def validate_headers(order_header: DataFrame) -> DataFrame:
     )
 
 
-def validate_lines(order_detail: DataFrame, known_orders: DataFrame) -> DataFrame:
+def validate_lines(order_detail: DataFrame, order_header: DataFrame) -> DataFrame:
     """One row per distinct line with its first defect (null when good).
 
-    ``known_orders`` holds every delivered order_id once: the validated or
-    merged headers, which are already hash-partitioned on order_id, so the
-    line join adds no shuffle on that side. Lines with a null order_id are
-    orphans by definition and are split off before the join, so they never
-    pile up in the null-key partition.
+    The known order ids are a one-column distinct of the headers (cheap, with
+    map-side de-duplication). Lines with a null order_id are orphans by
+    definition and are split off before the join, so they never pile up in
+    the null-key partition.
     """
     lines = order_detail.withColumnRenamed("total_computed", "amount")
     cols = ["item_id", "order_id", "product_id", "status", "discount", "amount"]
-    known = known_orders.select("order_id").withColumn("_known", F.lit(True))
+    known = order_header.select("order_id").distinct().withColumn("_known", F.lit(True))
     keyed = (lines.where(F.col("order_id").isNotNull())
              .select(*cols)
              .repartition("order_id")
