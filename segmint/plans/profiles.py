@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, SegmentationConfig
 from segmint.functions import rules
 from segmint.operators import cleaning, customers, lookups, loyalty, quantiles
-from segmint.session import cut_lineage
+from segmint.session import cut_lineage, scratch_path
 from segmint.sources.tables import Tables, load_tables
+from segmint.sources.versioned import PublishStore
 
 RFM = ["recency", "frequency", "monetary"]
 
@@ -247,19 +248,66 @@ def run(spark: SparkSession, source: str, config: SegmentationConfig = DEFAULT_C
 # Query results over a source folder
 # ---------------------------------------------------------------------------------------
 
-def upsert_orders(spark: SparkSession, source: str) -> DataFrame:
-    """One current row per order: latest delivered version, version conflicts left out."""
-    return cleaning.upsert_orders(load_tables(spark, source).order_header)
+def _write_tables(spark: SparkSession, store_root: str | None, tables: dict, submission: str) -> PublishStore:
+    """Write each frame as a new version of its table and switch them all with one commit."""
+    store = PublishStore(spark, store_root or scratch_path(spark, "loads"))
+    entries = []
+    for name, df in tables.items():
+        entries += store.write_version(name, df, [], ())
+    store.commit(entries, submission)
+    return store
+
+
+def _read_back(store: PublishStore, names, schema) -> DataFrame:
+    """The current rows of ``names`` together; an empty frame when every version is empty."""
+    out = None
+    for name in names:
+        cur = store.current(name)
+        if cur is None:
+            continue
+        cur = cur.select(*schema.fieldNames())
+        out = cur if out is None else out.unionByName(cur)
+    return out if out is not None else store.spark.createDataFrame([], schema)
+
+
+def upsert_orders(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
+    """One current row per order: latest delivered version, version conflicts left out.
+
+    Writes the merged orders table and the version-conflict quarantine, then
+    returns the merged table as read back.
+    """
+    header = load_tables(spark, source).order_header
+    merged = cleaning.upsert_orders(header)
+    store = _write_tables(spark, store_root, {"merged_orders": merged,
+                                              "quarantine_version_conflicts": cleaning.version_conflicts(header)},
+                          "upsert-orders")
+    return _read_back(store, ["merged_orders"], merged.schema)
+
 
+def load_order_headers(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
+    """Validated headers: parsed order time and the first defect of each order.
 
-def load_order_headers(spark: SparkSession, source: str) -> DataFrame:
-    """Validated headers: parsed order time and the first defect of each order."""
-    return run(spark, source).headers
+    Good rows are written as the valid orders table and the others to a
+    quarantine with their defect; both are returned as read back.
+    """
+    headers = run(spark, source).headers
+    good = headers.where(F.col("defect").isNull())
+    bad = headers.where(F.col("defect").isNotNull())
+    store = _write_tables(spark, store_root, {"valid_orders": good, "quarantine_orders": bad}, "load-headers")
+    return _read_back(store, ["valid_orders", "quarantine_orders"], headers.schema)
 
 
-def load_order_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Validated distinct lines with the defect that keeps them out of profiles or reports."""
-    return run(spark, source).lines
+def load_order_lines(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
+    """Validated distinct lines with the defect that keeps them out of profiles or reports.
+
+    Valid lines are written as a table and the others to a quarantine; both
+    are returned as read back.
+    """
+    lines = run(spark, source).lines
+    good = lines.where(F.col("defect").isNull())
+    bad = lines.where(F.col("defect").isNotNull())
+    store = _write_tables(spark, store_root, {"valid_lines": good, "quarantine_lines": bad}, "load-lines")
+    return _read_back(store, ["valid_lines", "quarantine_lines"], lines.schema)
 
 
 def customer_orders(spark: SparkSession, source: str) -> DataFrame:
