@@ -66,7 +66,7 @@ def region_table(state_region: DataFrame, check: bool = True) -> DataFrame:
     return table.select("state_key", "region")
 
 
-def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a lookup only after checking its size; otherwise leave the join to Spark."""
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
@@ -74,7 +74,7 @@ def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
 
 def region_lookup(customer_detail: DataFrame, state_region: DataFrame, check: bool = True) -> DataFrame:
     """Each customer's normalised state key and region; ``others`` when null or unknown."""
-    regions = _small_side(region_table(state_region, check), MAX_BROADCAST_LOOKUP_ROWS)
+    regions = broadcast_if_small(region_table(state_region, check), MAX_BROADCAST_LOOKUP_ROWS)
     key = F.when(F.col("state").isNull(), F.lit("others")).otherwise(normalize_state("state"))
     return (customer_detail.select("customer_id", key.alias("state_key"))
             .join(regions, "state_key", "left")

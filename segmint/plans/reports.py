@@ -59,7 +59,7 @@ class ReportRun:
     @cached_property
     def regions(self) -> DataFrame:
         table = lookups.region_table(self.tables.state_region)
-        return lookups._small_side(table, lookups.MAX_BROADCAST_LOOKUP_ROWS)
+        return lookups.broadcast_if_small(table, lookups.MAX_BROADCAST_LOOKUP_ROWS)
 
     @cached_property
     def report_orders(self) -> DataFrame:

@@ -43,3 +43,16 @@ def test_grains_add_up(spark):
               df.groupBy("grain").agg({"revenue": "sum", "orders": "sum"})
               .withColumnRenamed("sum(revenue)", "rev").withColumnRenamed("sum(orders)", "o").collect()}
     assert len(set(totals.values())) == 1
+
+
+def test_profiles_independent_of_partitioning(spark):
+    folder = scale_dir("sf0.001")
+    base = profiles.customer_profiles(spark, folder).drop("loyalty_tier")
+    cols = base.columns
+    want = base.collect()
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        again = profiles.customer_profiles(spark, folder).drop("loyalty_tier").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert_same_rows(again, want, cols)
