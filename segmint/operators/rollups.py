@@ -40,7 +40,11 @@ def customer_periods(report_lines: DataFrame) -> DataFrame:
 
 def all_grains(report_lines: DataFrame, grains=tuple(GRAINS)) -> DataFrame:
     """Rows of every grain in one frame, with ``grain`` and null for periods a grain lacks."""
-    folded = customer_periods(report_lines)
+    return grains_from_customer_periods(customer_periods(report_lines), grains)
+
+
+def grains_from_customer_periods(folded: DataFrame, grains=tuple(GRAINS)) -> DataFrame:
+    """The rollups of every grain from the (segment, period parts, customer) fold."""
     variants = []
     for g in grains:
         keep = GRAINS[g]

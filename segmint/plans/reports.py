@@ -87,11 +87,15 @@ class ReportRun:
     @cached_property
     def period_report(self) -> DataFrame:
         """All four grains, numbered within each grain and given the segment display rank."""
-        rows = rollups.all_grains(self.report_lines)
-        order = ["trait_segment", "micro_segment", "region", "year", "quarter", "month", "month_num", "week"]
-        numbered, _ = number_within_groups(rows, "grain", order, name="sno")
-        return numbered.withColumn("segment_order", rules.segment_order("trait_segment")) \
-            .select(*rollups.REPORT_COLUMNS)
+        return numbered_report(rollups.all_grains(self.report_lines))
+
+
+def numbered_report(rows: DataFrame) -> DataFrame:
+    """Number rollup rows within each grain in display order and add the segment display rank."""
+    order = ["trait_segment", "micro_segment", "region", "year", "quarter", "month", "month_num", "week"]
+    numbered, _ = number_within_groups(rows, "grain", order, name="sno")
+    return numbered.withColumn("segment_order", rules.segment_order("trait_segment")) \
+        .select(*rollups.REPORT_COLUMNS)
 
 
 def run(spark: SparkSession, source: str, segments: DataFrame | None = None) -> ReportRun:
