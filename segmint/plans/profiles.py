@@ -44,11 +44,12 @@ class ProfileRun:
     """All intermediate populations and results of one profile computation."""
 
     def __init__(self, tables: Tables, config: SegmentationConfig = DEFAULT_CONFIG,
-                 order_filter=None):
+                 order_filter=None, customer_state: DataFrame | None = None):
         self.tables = tables
         self.spark = tables.spark
         self.config = config
         self.order_filter = order_filter
+        self.customer_state = customer_state
 
     # -- populations -------------------------------------------------------------
     @cached_property
@@ -103,6 +104,12 @@ class ProfileRun:
         Recency needs the dataset's latest order time, which is read from
         this frame afterwards, so the populations are computed only once.
         """
+        if self.customer_state is not None:
+            return cut_lineage(self.customer_state)
+        return cut_lineage(self.build_customer_base())
+
+    def build_customer_base(self) -> DataFrame:
+        """The customer-grain frame of :attr:`customer_base`, before it is materialised."""
         summary = customers.customer_lines_summary(self.profile_lines)
         base = (summary
                 .join(customers.customer_product_range(self.profile_lines), "customer_id", "left")
@@ -119,7 +126,7 @@ class ProfileRun:
             "first_year", "first_year_sales",
             F.coalesce("retail", F.lit(0)).cast("long").alias("retail"),
             F.coalesce("website", F.lit(0)).cast("long").alias("website"))
-        return cut_lineage(base)
+        return base
 
     @cached_property
     def customer_frame(self) -> DataFrame:
