@@ -505,6 +505,12 @@ def loyalty_tier(spark: SparkSession, source: str) -> DataFrame:
     return run(spark, source).tiers
 
 
-def customer_profiles(spark: SparkSession, source: str) -> DataFrame:
-    """The 25-column customer profile."""
-    return run(spark, source).profiles
+def customer_profiles(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
+    """The 25-column customer profile, saved as the stored profile table and read back.
+
+    The new table becomes visible with one commit, replacing the previous
+    version whole; readers never see a mix of the two.
+    """
+    profiles = run(spark, source).profiles
+    store = _write_tables(spark, store_root, {"customer_profiles": profiles}, "profiles")
+    return _read_back(store, ["customer_profiles"], profiles.schema)

@@ -13,8 +13,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("fn", [profiles.clean_orders, profiles.profile_lines, reports.report_lines,
-                                analytics.product_customer_reach, profiles.customer_profiles,
-                                reports.segment_period_report])
+                                analytics.product_customer_reach, lambda s, p: profiles.run(s, p).profiles,
+                                lambda s, p: reports.run(s, p).report_lines])
 def test_no_python_in_plans(spark, fn):
     plan = _plan(fn(spark, scale_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
