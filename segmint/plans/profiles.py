@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,24 +256,27 @@ def run(spark: SparkSession, source: str, config: SegmentationConfig = DEFAULT_C
 # Query results over a source folder
 # ---------------------------------------------------------------------------------------
 
-def _write_tables(spark: SparkSession, store_root: str | None, tables: dict, submission: str) -> PublishStore:
+def _write_tables(spark: SparkSession, store_root: str | None, tables: dict, submission: str):
     """Write each frame as a new version of its table and switch them all with one commit."""
     store = PublishStore(spark, store_root or scratch_path(spark, "loads"))
     entries = []
     for name, df in tables.items():
         entries += store.write_version(name, df, [], ())
     store.commit(entries, submission)
-    return store
+    return store, entries
 
 
-def _read_back(store: PublishStore, names, schema) -> DataFrame:
-    """The current rows of ``names`` together; an empty frame when every version is empty."""
+def _read_back(written, names, schema) -> DataFrame:
+    """The just-committed versions of ``names`` read straight from their folders."""
+    store, entries = written
     out = None
-    for name in names:
-        cur = store.current(name)
-        if cur is None:
+    for table, key, version in entries:
+        if table not in names:
+            continue
+        try:
+            cur = store.spark.read.schema(schema).parquet(store.version_path(table, key, version))
+        except AnalysisException:
             continue
-        cur = cur.select(*schema.fieldNames())
         out = cur if out is None else out.unionByName(cur)
     return out if out is not None else store.spark.createDataFrame([], schema)
 
@@ -285,10 +289,10 @@ def upsert_orders(spark: SparkSession, source: str, store_root: str | None = Non
     """
     header = load_tables(spark, source).order_header
     merged = cleaning.upsert_orders(header)
-    store = _write_tables(spark, store_root, {"merged_orders": merged,
-                                              "quarantine_version_conflicts": cleaning.version_conflicts(header)},
-                          "upsert-orders")
-    return _read_back(store, ["merged_orders"], merged.schema)
+    written = _write_tables(spark, store_root, {"merged_orders": merged,
+                                                "quarantine_version_conflicts": cleaning.version_conflicts(header)},
+                            "upsert-orders")
+    return _read_back(written, ["merged_orders"], merged.schema)
 
 
 def load_order_headers(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
@@ -300,8 +304,8 @@ def load_order_headers(spark: SparkSession, source: str, store_root: str | None
     headers = run(spark, source).headers
     good = headers.where(F.col("defect").isNull())
     bad = headers.where(F.col("defect").isNotNull())
-    store = _write_tables(spark, store_root, {"valid_orders": good, "quarantine_orders": bad}, "load-headers")
-    return _read_back(store, ["valid_orders", "quarantine_orders"], headers.schema)
+    written = _write_tables(spark, store_root, {"valid_orders": good, "quarantine_orders": bad}, "load-headers")
+    return _read_back(written, ["valid_orders", "quarantine_orders"], headers.schema)
 
 
 def load_order_lines(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
@@ -313,8 +317,8 @@ def load_order_lines(spark: SparkSession, source: str, store_root: str | None =
     lines = run(spark, source).lines
     good = lines.where(F.col("defect").isNull())
     bad = lines.where(F.col("defect").isNotNull())
-    store = _write_tables(spark, store_root, {"valid_lines": good, "quarantine_lines": bad}, "load-lines")
-    return _read_back(store, ["valid_lines", "quarantine_lines"], lines.schema)
+    written = _write_tables(spark, store_root, {"valid_lines": good, "quarantine_lines": bad}, "load-lines")
+    return _read_back(written, ["valid_lines", "quarantine_lines"], lines.schema)
 
 
 def customer_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -512,5 +516,5 @@ def customer_profiles(spark: SparkSession, source: str, store_root: str | None =
     version whole; readers never see a mix of the two.
     """
     profiles = run(spark, source).profiles
-    store = _write_tables(spark, store_root, {"customer_profiles": profiles}, "profiles")
-    return _read_back(store, ["customer_profiles"], profiles.schema)
+    written = _write_tables(spark, store_root, {"customer_profiles": profiles}, "profiles")
+    return _read_back(written, ["customer_profiles"], profiles.schema)

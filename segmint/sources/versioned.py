@@ -115,6 +115,10 @@ class PublishStore:
             keys = [r["scope_key"] for r in written.select("scope_key").distinct().collect()]
         return [(table, k, version) for k in keys]
 
+    def version_path(self, table: str, scope_key: str, version: str) -> str:
+        """Folder of one written version of one scope."""
+        return self._path(table, f"scope_key={scope_key}", f"version={version}")
+
     def current(self, table: str) -> DataFrame | None:
         """The latest committed version of every scope of ``table``."""
         data = self._read(self._path(table))
