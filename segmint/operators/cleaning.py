@@ -21,7 +21,6 @@ from segmint.functions.scalars import parse_order_date
 HEADER_VALUE_COLUMNS = ("customer_id", "channel", "total", "order_date")
 
 HEADER_DEFECTS = ("version_conflict", "no_customer", "no_date", "bad_date", "bad_total")
-LINE_DEFECTS = ("no_order", "bad_amount", "no_product")
 
 
 def merge_order_versions(order_header: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ from segmint.plans.reports import ReportRun
 from segmint.functions import rules
 from segmint.sources.tables import load_tables
 
-QUALITY_CHECKS = ("delivered", "repeat", "superseded", "version_conflict", "no_customer", "no_date",
-                  "bad_date", "bad_total", "unknown_customer", "staff", "clean")
-
 # Rows kept per micro segment by the top-customers report.
 TOP_CUSTOMERS = 10
 # Salt buckets used to split a large segment before ranking it.
