@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Order dates arrive as text, either "YYYY-MM-DD HH:MM:SS" or "YYYY-MM-DD".
-ORDER_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+ORDER_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 # Characters kept in a normalised state code: letters and digits of any script, and "_".
 NON_WORD_PATTERN = r"[^\p{L}\p{N}_]"

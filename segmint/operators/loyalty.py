@@ -43,7 +43,7 @@ class LoyaltyModel:
 def fit_scaling(df: DataFrame) -> Scaling:
     aggs = []
     for feat, _ in FEATURES:
-        aggs += [F.avg(feat).alias(f"mean_{feat}"), F.stddev_pop(feat).alias(f"std_{feat}")]
+        aggs += [F.avg(feat).alias(f"mean_{feat}"), F.when(F.min(feat) == F.max(feat), 0.0).otherwise(F.stddev_pop(feat)).alias(f"std_{feat}")]
     row = df.agg(*aggs).first()
     return Scaling(tuple(row[f"mean_{f}"] for f, _ in FEATURES),
                    tuple(row[f"std_{f}"] for f, _ in FEATURES))
@@ -66,7 +66,7 @@ def _sq_distance(centre) -> Column:
 
 def nearest(centres: list) -> Column:
     """Index of the nearest centre; ties go to the lower index."""
-    if len(centres) == 1:
+    if len(centres) <= 1:
         return F.lit(0)
     dists = [_sq_distance(c) for c in centres]
     best = F.lit(0)
@@ -87,15 +87,20 @@ def _member_means(z: DataFrame, centres: list) -> list:
 
 
 def fit_centres(z: DataFrame, k: int = C.DEFAULT_CONFIG.clusters, seed: int = C.DEFAULT_CONFIG.seed,
-                max_iter: int = C.DEFAULT_CONFIG.max_iter, refine_steps: int = 100) -> list:
-    """Fit k-means on the z columns and return ``[(centre, members), ...]`` of non-empty clusters."""
+                max_iter: int = C.DEFAULT_CONFIG.max_iter) -> list:
+    """Fit k-means on the z columns and return ``[(centre, members), ...]`` of non-empty clusters.
+
+    Centres are refined until they stay where they are, so each is the mean of its
+    members. Without rows there are no clusters.
+    """
+    if z.isEmpty():
+        return []
     zcols = [zc for _, zc in FEATURES]
     assembled = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=C.DEFAULT_CONFIG.tol,
                    featuresCol="features").fit(assembled)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    members = []
-    for _ in range(refine_steps):
+    while True:
         means = _member_means(z, centres)
         new = [m for _, m, _ in means]
         members = [n for _, _, n in means]
@@ -103,8 +108,7 @@ def fit_centres(z: DataFrame, k: int = C.DEFAULT_CONFIG.clusters, seed: int = C.
             abs(a - b) > 1e-12 for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
         centres = new
         if not moved:
-            break
-    return list(zip(centres, members))
+            return list(zip(centres, members))
 
 
 def name_centres(fitted: list) -> tuple:
@@ -155,6 +159,6 @@ def clusters_frame(metrics: DataFrame, fitted_z: DataFrame, centres: list) -> Da
     idx = nearest(centres)
     out = fitted_z.withColumn("cluster", idx.cast("int"))
     for j, name in enumerate(CENTRE_COLUMNS):
-        coord = F.element_at(F.array(*[F.lit(float(c[j])) for c in centres]), F.col("cluster") + 1)
+        coord = F.element_at(F.array(*[F.lit(float(c[j])) for c in centres]).cast("array<double>"), F.col("cluster") + 1)
         out = out.withColumn(name, coord)
     return out.select("customer_id", "cluster", *CENTRE_COLUMNS)

@@ -188,10 +188,10 @@ def product_customer_reach(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_product_reach(spark: SparkSession, source: str) -> DataFrame:
-    """Per product: approximate distinct customers (HyperLogLog++), exact lines and revenue."""
+    """Per product: approximate distinct customers (a HyperLogLog sketch), exact lines and revenue."""
     lines = _profile(spark, source).profile_lines
     return (lines.groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_est"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).cast("double").alias("customers_est"),
                  F.count(F.lit(1)).cast("long").alias("lines"),
                  F.sum("amount").cast("decimal(28,2)").alias("revenue")))
 
@@ -247,7 +247,7 @@ def approx_segment_customers(spark: SparkSession, source: str) -> DataFrame:
     keys = [*SEGMENT_KEYS, "year", "month_num"]
     per_order = _fold_orders(lines, keys)
     return (per_order.groupBy(*keys)
-            .agg(F.approx_count_distinct("customer_id", 0.01).cast("double").alias("customers_est"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).cast("double").alias("customers_est"),
                  F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
                  F.count(F.lit(1)).cast("long").alias("orders")))
 

@@ -12,6 +12,7 @@ point never publishes twice.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,8 +104,11 @@ def _store(spark: SparkSession, store_root: str | None) -> PublishStore:
 def run_segmentation(spark: SparkSession, source: str, store: PublishStore, project_id: str,
                      widget_id: str = DEFAULT_CONFIG.default_widget_id, submission_id: str | None = None,
                      stop_at: str | None = None) -> None:
-    """The profile job for one scope; safe to rerun with the same ``submission_id`` after a stop."""
-    submission_id = submission_id or f"{project_id}/{widget_id}"
+    """The profile job for one scope.
+
+    Every call publishes a new version; give the ``submission_id`` of a stopped run to resume that one.
+    """
+    submission_id = submission_id or uuid.uuid4().hex
     if store.committed_submission(submission_id):
         store.record_submission(submission_id)
         return
@@ -133,8 +137,11 @@ def run_segmentation(spark: SparkSession, source: str, store: PublishStore, proj
 def run_period_report(spark: SparkSession, source: str, store: PublishStore, project_id: str, widget_id: str,
                       widget_name: str, submission_id: str | None = None, stop_at: str | None = None,
                       segments: DataFrame | None = None) -> None:
-    """The report job: publish the four period tables of one scope together."""
-    submission_id = submission_id or f"{project_id}/{widget_id}/{widget_name}"
+    """The report job: publish the four period tables of one scope together.
+
+    Every call publishes a new version; give the ``submission_id`` of a stopped run to resume that one.
+    """
+    submission_id = submission_id or uuid.uuid4().hex
     if store.committed_submission(submission_id):
         store.record_submission(submission_id)
         return
@@ -226,25 +233,27 @@ def segmentation_job_restart(spark: SparkSession, source: str, store_root: str |
     """The profile job stopped once at ``stop_at``, then rerun; equals one clean run."""
     store = _store(spark, store_root)
     import_history(store, load_tables(spark, source).segment_list_history)
+    submission_id = uuid.uuid4().hex
     try:
-        run_segmentation(spark, source, store, EXAMPLE_PROJECT, submission_id="restartable", stop_at=stop_at)
+        run_segmentation(spark, source, store, EXAMPLE_PROJECT, submission_id=submission_id, stop_at=stop_at)
     except StopRequested:
         pass
-    run_segmentation(spark, source, store, EXAMPLE_PROJECT, submission_id="restartable")
+    run_segmentation(spark, source, store, EXAMPLE_PROJECT, submission_id=submission_id)
     return store.current(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
 
 
 def _period_job(spark, source, store_root, stop_at=None) -> DataFrame:
     store = _store(spark, store_root)
     widget_id = DEFAULT_CONFIG.default_widget_id
+    submission_id = uuid.uuid4().hex
     if stop_at:
         try:
             run_period_report(spark, source, store, EXAMPLE_PROJECT, widget_id, EXAMPLE_WIDGET_NAME,
-                              submission_id="restartable", stop_at=stop_at)
+                              submission_id=submission_id, stop_at=stop_at)
         except StopRequested:
             pass
     run_period_report(spark, source, store, EXAMPLE_PROJECT, widget_id, EXAMPLE_WIDGET_NAME,
-                      submission_id="restartable")
+                      submission_id=submission_id)
     return published_period_rows(store, EXAMPLE_PROJECT, widget_id, EXAMPLE_WIDGET_NAME)
 
 

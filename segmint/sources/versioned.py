@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,7 @@ class PublishStore:
 
     spark: SparkSession
     root: str
+    _schemas: dict = field(default_factory=dict)  # of tables written here; an empty version leaves no file to read one from
 
     def _path(self, *parts) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -106,12 +107,13 @@ class PublishStore:
         the rows gets the version; their keys are read back from the data.
         """
         version = new_version_id()
+        self._schemas[table] = rows.schema
         keyed = rows.withColumn("scope_key", scope_key_column(scope_cols)).withColumn("version", F.lit(version))
         keyed.write.mode("append").partitionBy("scope_key", "version").parquet(self._path(table))
         if scope_values is not None:
             keys = [scope_key_of(scope_values)]
         else:
-            written = self.spark.read.parquet(self._path(table)).where(F.col("version") == version)
+            written = self.spark.read.schema(keyed.schema).parquet(self._path(table)).where(F.col("version") == version)
             keys = [r["scope_key"] for r in written.select("scope_key").distinct().collect()]
         return [(table, k, version) for k in keys]
 
@@ -123,7 +125,7 @@ class PublishStore:
         """The latest committed version of every scope of ``table``."""
         data = self._read(self._path(table))
         if data is None:
-            return None
+            return self.spark.createDataFrame([], self._schemas[table]) if table in self._schemas else None
         latest = (self.commits().where(F.col("table_name") == table)
                   .groupBy("scope_key")
                   .agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))

@@ -57,3 +57,8 @@ def test_extract_income(spark):
 def test_utc_date(spark):
     df = spark.createDataFrame([(dt.datetime(2020, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert df.select(scalars.utc_date("t")).first()[0] == dt.date(2020, 1, 1)
+
+
+def test_a_date_with_a_line_break_is_no_date(spark):
+    rows = spark.createDataFrame([("2019-01-01\n",), ("2019-01-01 10:00:00\n",), ("2019-01-01",)], "t string")
+    assert [r[0] is None for r in rows.select(scalars.parse_order_date("t")).collect()] == [True, True, False]
