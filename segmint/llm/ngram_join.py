@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.common import (mix, planes, sized_broadcast, slices_for, stored, table, text_chunks, unplaned,
@@ -32,7 +32,7 @@ COUNT_BLOCKS = 4
 BATCH_KEYS = 1_000_000
 _SKETCH = [f"p{k}" for k in range(4)]
 _ROWS = "slice int, kind int, sets binary, counts binary, keys binary, docs binary, sizes binary, sketch binary"
-_FOUND = "doc_id long, set_id long, n_shingles long, " + ", ".join(f"{p} long" for p in _SKETCH) + ", key long, held long"
+_FOUND = "doc_id long, set_id long, n_shingles long, wide array<long>, " + ", ".join(f"{p} long" for p in _SKETCH) + ", key long, held long"
 
 
 def ngram_sets(column: pa.Array, n: int):
@@ -81,9 +81,15 @@ def _block_keys(grams: np.ndarray, tops: np.ndarray, percent: int) -> np.ndarray
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def _sketch_words(size: int) -> int:
+    """64-bit words of a row's sketch: a power of two, with two bits or more for each n-gram, 16 at least."""
+    return max(16, 1 << (max(1, size) - 1 >> 5).bit_length())
+
+
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """256 bits; each n-gram turns one over, so two rows differ in at least as many n-grams as bits."""
-    odd = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    """Bits of which each n-gram turns one over, so two rows differ in at least as many n-grams as bits."""
+    bits = 64 * _sketch_words(len(grams))
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -142,9 +148,9 @@ def _shared_blocks(batches):
     """Pass rows on; of the block keys keep those that different sets hold, with the number of holders."""
     def out(**columns):
         n = len(next(iter(columns.values())))
-        names = [c.split()[0] for c in _FOUND.split(", ")]
+        kinds = {c.split()[0]: pa.list_(pa.int64()) if "array" in c else pa.int64() for c in _FOUND.split(", ")}
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[c]) if c in columns else pa.nulls(n, pa.int64()) for c in names], names)
+            [pa.array(columns[c], kind) if c in columns else pa.nulls(n, kind) for c, kind in kinds.items()], list(kinds))
 
     sets, keys = [], []
     for batch in batches:
@@ -154,9 +160,11 @@ def _shared_blocks(batches):
                 sets.append(np.repeat(own, unplaned(row["counts"], len(own))))
                 keys.append(np.frombuffer(row["keys"], np.int64))
             else:
-                sketch = np.frombuffer(row["sketch"], np.int64).reshape(-1, 4)
+                words, sizes = np.frombuffer(row["sketch"], np.int64), np.frombuffer(row["sizes"], np.int64)
+                ends = np.cumsum([0, *map(_sketch_words, sizes.tolist())])
+                sketch = np.bitwise_xor.reduceat(words.reshape(-1, 4), ends[:-1] // 4, axis=0)
                 yield out(doc_id=np.frombuffer(row["docs"], np.int64), set_id=own,
-                          n_shingles=np.frombuffer(row["sizes"], np.int64),
+                          n_shingles=sizes, wide=[words[a:b] for a, b in zip(ends, ends[1:])],
                           **{p: np.ascontiguousarray(sketch[:, k]) for k, p in enumerate(_SKETCH)})
     if not keys:
         return
@@ -209,9 +217,20 @@ def _column_blocks(n: int):
     return run
 
 
+def _folded(own: str, other: str) -> Column:
+    """A sketch made as short as the other one, by joining words that stand a shorter sketch's length apart."""
+    step, fold = F.size(other), lambda k: F.aggregate(
+        F.sequence(k, F.size(own) - 1, F.size(other)), F.lit(0).cast("long"), lambda bits, j: bits.bitwiseXOR(F.get(own, j)))
+    return F.when(F.size(own) <= step, F.col(own)).otherwise(F.transform(F.sequence(F.lit(0), step - 1), fold))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Of the pairs (a, b) of nodes, those whose accumulated overlap reaches the bound."""
-    pairs = stored(pairs, "pairs")
+    row = lambda end: sets.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("wide").alias(f"wide_{end}"))
+    differ = F.aggregate(F.zip_with(_folded("wide_a", "wide_b"), _folded("wide_b", "wide_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.join(row("a"), "a").join(row("b"), "b").where(
+        (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(
         sets.select("node", "set_id", "n_shingles"), "node")
     wanted = stored(wanted, "wanted")
@@ -244,9 +263,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                   .mapInArrow(_shared_blocks, _FOUND), "blocks")
     documents = rows.where("key is null")
     sets = stored(documents.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), *[F.min(c).alias(c) for c in ("n_shingles", *_SKETCH)]), "sets")
+        F.min("doc_id").alias("node"), F.any_value("wide").alias("wide"), *[F.min(c).alias(c) for c in ("n_shingles", *_SKETCH)]), "sets")
     members = rows.where("key is not null").select("key", "set_id", "held")
-    agreed = members.groupBy("set_id").agg(F.sum("held").alias("agreed")).join(sets, "set_id")
+    agreed = members.groupBy("set_id").agg(F.sum("held").alias("agreed")).join(sets.drop("wide"), "set_id")
     members = stored(members.select("key", "set_id").join(agreed, "set_id").drop("set_id"), "members")
 
     whole = F.struct("agreed", (-F.col("node")).alias("least"), "node", "n_shingles", *_SKETCH)
