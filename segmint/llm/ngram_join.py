@@ -183,12 +183,16 @@ def _shared_blocks(batches):
         yield out(set_id=sets[k:k + 100_000][many], key=keys[k:k + 100_000][many], held=held[k:k + 100_000][many])
 
 
-def _within_bounds(percent: int):
-    """Neither the sizes nor the sketches of rows ``x`` and ``y`` rule a link out."""
+def _like_sizes(percent: int) -> Column:
+    """The sizes of rows ``x`` and ``y`` leave room for a link."""
     x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def _like_sketches(percent: int) -> Column:
+    """The sketches of rows ``x`` and ``y`` leave room for a link."""
     differ = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in _SKETCH), F.lit(0))
-    return ((100 * F.least(x, y) >= percent * F.greatest(x, y))
-            & ((100 + percent) * differ <= (100 - percent) * (x + y)))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
 
 
 def _pairs(joined: DataFrame) -> DataFrame:
@@ -264,22 +268,28 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     documents = rows.where("key is null")
     sets = stored(documents.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.any_value("wide").alias("wide"), *[F.min(c).alias(c) for c in ("n_shingles", *_SKETCH)]), "sets")
-    members = rows.where("key is not null").select("key", "set_id", "held")
-    agreed = members.groupBy("set_id").agg(F.sum("held").alias("agreed")).join(sets.drop("wide"), "set_id")
-    members = stored(members.select("key", "set_id").join(agreed, "set_id").drop("set_id"), "members")
+    shared = rows.where("key is not null").select("key", "set_id", "held")
+    agreed = shared.groupBy("set_id").agg(F.sum("held").alias("agreed"))
+    # Sketches stay in this table, one row a set, as sets share many blocks.
+    ranked = sized_broadcast(stored(agreed.join(sets.drop("wide"), "set_id"), "ranked"))
+    members = stored(shared.join(ranked, "set_id").select("key", "held", "node", "agreed", "n_shingles"), "members")
 
-    whole = F.struct("agreed", (-F.col("node")).alias("least"), "node", "n_shingles", *_SKETCH)
+    whole = F.struct("agreed", (-F.col("node")).alias("least"), "node", "n_shingles")
     hubs = members.groupBy("key").agg(F.max(whole).alias("hub")).select("key", "hub.*")
-    spokes = members.alias("x").join(hubs.alias("y"), "key").where((F.col("x.node") != F.col("y.node")) & _within_bounds(percent))
-    tried = _pairs(spokes)
+    spokes = members.alias("x").join(hubs.alias("y"), "key").where((F.col("x.node") != F.col("y.node")) & _like_sizes(percent))
+    tried = (_pairs(spokes).join(ranked.alias("x"), F.col("a") == F.col("x.node")).join(ranked.alias("y"), F.col("b") == F.col("y.node"))
+             .where(_like_sketches(percent)).select("a", "b"))
+    tried = stored(tried, "tried")
     links = _linked(tried, sets, docs, n, percent)
     components = stored(connected_components(links), "components")
 
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Of two rows in a block, one is the hub: such pairs have been tried.
+    placed = members.where("held > 2").join(sized_broadcast(components), "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(mixed.select("key"), "key"), "placed")
+    placed = stored(placed.join(mixed.select("key"), "key"), "placed").join(ranked, "node")
     across = placed.alias("x").join(placed.alias("y"), "key").where(
-        (F.col("x.component") < F.col("y.component")) & _within_bounds(percent))
+        (F.col("x.component") < F.col("y.component")) & _like_sizes(percent) & _like_sketches(percent))
     more = _linked(_pairs(across).join(tried, ["a", "b"], "left_anti"), sets, docs, n, percent)
     if not more.isEmpty():
         components = stored(connected_components(links.union(more)), "components")
