@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from segmint.functions import rules
 from segmint.functions.scalars import extract_income, normalize_state
 
-# The region lookup is broadcast only while it stays below this many rows.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 
 class KeyConflict(ValueError):
     """A lookup key maps to two different values."""
@@ -66,15 +63,9 @@ def region_table(state_region: DataFrame, check: bool = True) -> DataFrame:
     return table.select("state_key", "region")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a lookup only after checking its size; otherwise leave the join to Spark."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def region_lookup(customer_detail: DataFrame, state_region: DataFrame, check: bool = True) -> DataFrame:
     """Each customer's normalised state key and region; ``others`` when null or unknown."""
-    regions = broadcast_if_small(region_table(state_region, check), MAX_BROADCAST_LOOKUP_ROWS)
+    regions = region_table(state_region, check)
     key = F.when(F.col("state").isNull(), F.lit("others")).otherwise(normalize_state("state"))
     return (customer_detail.select("customer_id", key.alias("state_key"))
             .join(regions, "state_key", "left")

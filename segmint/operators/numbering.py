@@ -22,9 +22,6 @@ _PART = "_range_part"
 _LOCAL = "_range_local"
 _SEP = "\u0001"
 
-# Numbering per group keeps one offset per (partition, group) in the plan.
-MAX_GROUPS = 1000
-
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -76,18 +73,14 @@ def number_within_groups(df: DataFrame, group_col: str, order_by: list, name: st
     partitioning over ``(group_col, *order_by)`` serves all groups. Inside a
     partition rows are sorted by group first, so a row's number is its local
     index, plus the group's rows in earlier partitions, minus the rows of
-    smaller groups in its own partition. ``group_col`` must take few values
-    (such as metrics or report grains); more than ``MAX_GROUPS`` is refused.
+    smaller groups in its own partition. One offset per (partition, group) goes
+    into the plan, so ``group_col`` is meant for metrics or report grains.
     """
     ranged = _ranged(df, _cols([group_col, *order_by]), num_partitions)
     rows = ranged.groupBy(_PART, group_col).agg(F.count(F.lit(1)).alias("n")).collect()
     per_part = defaultdict(dict)
-    groups = set()
     for r in rows:
         per_part[r[_PART]][r[group_col]] = r["n"]
-        groups.add(r[group_col])
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"{group_col} has more than {MAX_GROUPS} values; number per group differently")
     seen = defaultdict(int)
     offsets = {}
     for p in sorted(per_part):

@@ -34,10 +34,6 @@ def _long_form(df: DataFrame, metrics: list[str], key: str) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-# Distinct values per query up to which exact quantiles are read from a histogram.
-HISTOGRAM_CAP = 200_000
-
-
 def _interpolate(value_at, n: int, probs) -> list[float]:
     out = []
     for p in probs:
@@ -47,55 +43,15 @@ def _interpolate(value_at, n: int, probs) -> list[float]:
     return out
 
 
-def _from_histogram(rows, metrics, probs) -> dict[str, list[float]]:
-    """Quantiles from (metric, value, count) rows: walk the cumulative counts."""
-    by_metric = {m: [] for m in metrics}
-    for r in rows:
-        by_metric[r["metric"]].append((r["value"], r["n"]))
-    out = {}
-    for m in metrics:
-        hist = sorted(by_metric[m])
-        n = sum(c for _, c in hist)
-        if n == 0:
-            out[m] = [None for _ in probs]
-            continue
-        starts, run = [], 0
-        for _, c in hist:
-            starts.append(run)
-            run += c
-
-        def value_at(k, hist=hist, starts=starts):
-            lo, hi = 0, len(starts) - 1
-            while lo < hi:
-                mid = (lo + hi + 1) // 2
-                if starts[mid] <= k:
-                    lo = mid
-                else:
-                    hi = mid - 1
-            return hist[lo][0]
-
-        out[m] = _interpolate(value_at, n, probs)
-    return out
-
-
-def exact_quantiles(df: DataFrame, metrics: list[str], key: str,
-                    probs=(0.25, 0.5, 0.75), histogram_cap: int = HISTOGRAM_CAP) -> dict[str, list[float]]:
-    """``{metric: [q(p) for p in probs]}``, exact with linear interpolation.
+def exact_quantiles(df: DataFrame, metrics: list[str], key: str, probs=(0.25, 0.5, 0.75)) -> dict[str, list[float]]:
+    """``{metric: [q(p) for p in probs]}``, exact with linear interpolation; None for a metric without values.
 
-    When all metrics together take at most ``histogram_cap`` distinct values
-    (recency in days and order counts always do at moderate size), one
-    aggregate of (metric, value) -> count is read and walked; a hot value
-    collapses to one row. Otherwise every value is numbered globally with a
-    range partitioning and only the rows around the wanted positions are
-    fetched. ``key`` must be unique per row of ``df``; it breaks ties so equal
-    values spread over several range partitions.
+    Every value is numbered globally with a range partitioning, and only the
+    rows around the wanted positions are fetched. ``key`` must be unique per
+    row of ``df``; it breaks ties so equal values spread over several range
+    partitions.
     """
-    long_form = _long_form(df, metrics, key)
-    hist = long_form.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n"))
-    rows = hist.limit(histogram_cap + 1).collect()
-    if len(rows) <= histogram_cap:
-        return _from_histogram(rows, metrics, probs)
-    numbered, sizes = number_within_groups(long_form, "metric", ["value", key], name="rank")
+    numbered, sizes = number_within_groups(_long_form(df, metrics, key), "metric", ["value", key], name="rank")
     wanted = {}
     for m, n in sizes.items():
         for p in probs:

@@ -58,8 +58,7 @@ class ReportRun:
 
     @cached_property
     def regions(self) -> DataFrame:
-        table = lookups.region_table(self.tables.state_region)
-        return lookups.broadcast_if_small(table, lookups.MAX_BROADCAST_LOOKUP_ROWS)
+        return lookups.region_table(self.tables.state_region)
 
     @cached_property
     def report_orders(self) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Exact quantiles against a brute-force computation, on both the histogram and the numbering path."""
+"""Exact quantiles against a brute-force computation."""
 
 from __future__ import annotations
 
 import random
 
 import numpy as np
-import pytest
 
 from segmint.operators.numbering import number_within_groups, with_global_position
 from segmint.operators.quantiles import exact_quantiles
@@ -25,10 +24,9 @@ def _rows():
     return rows
 
 
-@pytest.mark.parametrize("cap", [200_000, 10])
-def test_exact_quantiles_match_numpy(spark, cap):
+def test_exact_quantiles_match_numpy(spark):
     rows = _rows()
-    got = exact_quantiles(_frame(spark, rows), ["a", "b"], "k", histogram_cap=cap)
+    got = exact_quantiles(_frame(spark, rows), ["a", "b"], "k")
     for j, m in enumerate(["a", "b"], start=1):
         vals = np.array([r[j] for r in rows], dtype=float)
         want = np.quantile(vals, [0.25, 0.5, 0.75], method="linear")
@@ -37,9 +35,10 @@ def test_exact_quantiles_match_numpy(spark, cap):
 
 def test_single_value_and_nulls(spark):
     rows = [("x", 3.0, 1), ("y", None, 1), ("z", 3.0, None)]
-    got = exact_quantiles(_frame(spark, rows), ["a", "b"], "k", histogram_cap=1)
+    got = exact_quantiles(_frame(spark, rows), ["a", "b"], "k")
     assert got["a"] == [3.0, 3.0, 3.0]
     assert got["b"] == [1.0, 1.0, 1.0]
+    assert exact_quantiles(_frame(spark, []), ["a"], "k") == {"a": [None, None, None]}
 
 
 def test_global_position_is_dense_and_ordered(spark):
