@@ -4,9 +4,11 @@ Documents are the rows and word n-grams the columns of a sparse incidence
 matrix; overlaps are entries of its product with its transpose. The product is
 never formed whole. Its columns are cut into blocks, as many as the size bounds
 allow two linked rows to differ in, and a few more. So linked rows agree on whole
-blocks, and only rows that share one are multiplied. A parity sketch gives a lower
-bound for the difference of two rows and discards most others. For the pairs left,
-overlap counts are accumulated block by block and held against the exact bound.
+blocks, and only rows that share one are multiplied. As they agree on several, each
+row may leave out its most common blocks, one fewer than it must share: what is left
+still holds the rarest block of every link. A parity sketch gives a lower bound for
+the difference of two rows and discards most others. For the pairs left, overlap
+counts are accumulated block by block and held against the exact bound.
 
 Many rows can share a block, as copies of one text do. They are first joined
 to the row among them that agrees with most others; after that, only rows of
@@ -19,20 +21,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from segmint.llm.common import (mix, planes, sized_broadcast, slices_for, stored, table, text_chunks, unplaned,
                                 window_fingerprints, word_fingerprints)
 from segmint.llm.components import connected_components
 
-#: Blocks beyond the largest number of differing n-grams: linked rows agree on at least so many.
-SPARE_BLOCKS = 3
+#: Blocks beyond the largest number of differing n-grams: so many, and one for every SPARE_SHARE
+#: differing n-grams. Linked rows agree on at least as many.
+SPARE_BLOCKS, SPARE_SHARE = 3, 8
 #: Column blocks over which overlap counts are accumulated.
 COUNT_BLOCKS = 4
 #: Block fingerprints gathered before a batch is packed.
 BATCH_KEYS = 1_000_000
 _SKETCH = [f"p{k}" for k in range(4)]
 _ROWS = "slice int, kind int, sets binary, counts binary, keys binary, docs binary, sizes binary, sketch binary"
-_FOUND = "doc_id long, set_id long, n_shingles long, wide array<long>, " + ", ".join(f"{p} long" for p in _SKETCH) + ", key long, held long"
+_FOUND = "doc_id long, set_id long, n_shingles long, need_0 long, need_1 long, wide array<long>, " + ", ".join(f"{p} long" for p in _SKETCH) + ", key long, held long"
 
 
 def ngram_sets(column: pa.Array, n: int):
@@ -61,24 +65,29 @@ def size_classes(percent: int) -> np.ndarray:
     return np.array(tops)
 
 
-def _block_keys(grams: np.ndarray, tops: np.ndarray, percent: int) -> np.ndarray:
-    """Fingerprints of the row's column blocks, for each size class in which it may be linked."""
+def _block_keys(grams: np.ndarray, tops: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Fingerprints of the row's column blocks, for each size class in which it may be linked.
+
+    The last bit of a fingerprint tells even classes from odd ones; a row is in one of each
+    at most. The second result has, for each, how many blocks any linked row shares with this one.
+    """
     n, sums = len(grams), np.r_[np.uint64(0), np.cumsum(mix(grams))]
     low, high = np.searchsorted(tops, [n, n * 100 // percent])
-    keys = []
+    keys, need = [], [0, 0]
     for k in range(low, high + 1):
         differ = 2 * int(tops[k]) * (100 - percent) // (100 + percent)
         if not differ:  # only equal sets are linked
             continue
-        count = differ + SPARE_BLOCKS
+        count = differ + SPARE_BLOCKS + differ // SPARE_SHARE
         block = ((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(block, np.arange(count + 1))
         filled = np.diff(cuts) > 0
+        need[k % 2] = max(1, int(filled.sum()) - differ)
         # Rows whose n-grams fill few blocks may agree on empty ones alone.
         used = np.flatnonzero(filled if filled.sum() > differ else np.ones(count, bool))
         label = mix(used.astype(np.uint64) + np.uint64(k * 0x100000001))
-        keys.append(mix(sums[cuts[used + 1]] - sums[cuts[used]] + label))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        keys.append(mix(sums[cuts[used + 1]] - sums[cuts[used]] + label) & ~np.uint64(1) | np.uint64(k % 2))
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64), need
 
 
 def _sketch_words(size: int) -> int:
@@ -100,13 +109,14 @@ def _record(**values) -> pa.RecordBatch:
 
 
 def _incidence(n: int, percent: int, slices: int):
-    """Rows' set ids, sizes and sketches, and the keys of their blocks packed by slice."""
+    """Rows' set ids, sizes, needed blocks (as counts) and sketches, and the keys of their blocks packed by slice."""
     tops = size_classes(percent)
 
-    def pack(docs, sets, sizes, sketches, key_sets, keys):
+    def pack(docs, sets, sizes, sketches, needs, key_sets, keys):
         docs, sets = np.array(docs, np.int64), np.array(sets, np.int64)
         yield _record(slice=int(docs[0] % slices), kind=0, docs=docs.tobytes(), sets=sets.tobytes(),
-                      sizes=np.array(sizes, np.int64).tobytes(), sketch=np.concatenate(sketches).tobytes())
+                      sizes=np.array(sizes, np.int64).tobytes(), counts=np.array(needs, np.int64).tobytes(),
+                      sketch=np.concatenate(sketches).tobytes())
         if not keys:
             return
         owner = np.repeat(np.array(key_sets, np.int64), [len(k) for k in keys])
@@ -121,23 +131,25 @@ def _incidence(n: int, percent: int, slices: int):
                           keys=keys[cuts[k]:cuts[k + 1]].tobytes())
 
     def run(batches):
-        held, seen, size = ([], [], [], [], [], []), set(), 0
+        held, seen, size = tuple([] for _ in range(7)), set(), 0
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for row, grams in ngram_sets(batch.column("text"), n):
                 set_id = set_fingerprint(grams)
                 for x, v in zip(held, (ids[row], set_id, len(grams), _parity(grams))):
                     x.append(v)
+                need = [0, 0]  # a repeated set leaves it to the first one
                 if len(grams) and set_id not in seen:
                     seen.add(set_id)
-                    keys = _block_keys(grams, tops, percent)
+                    keys, need = _block_keys(grams, tops, percent)
                     if len(keys):
-                        held[4].append(set_id)
-                        held[5].append(keys)
+                        held[5].append(set_id)
+                        held[6].append(keys)
                         size += len(keys)
+                held[4].append(need)
                 if size >= BATCH_KEYS:
                     yield from pack(*held)
-                    held, seen, size = ([], [], [], [], [], []), set(), 0
+                    held, seen, size = tuple([] for _ in range(7)), set(), 0
         if held[0]:
             yield from pack(*held)
 
@@ -163,8 +175,9 @@ def _shared_blocks(batches):
                 words, sizes = np.frombuffer(row["sketch"], np.int64), np.frombuffer(row["sizes"], np.int64)
                 ends = np.cumsum([0, *map(_sketch_words, sizes.tolist())])
                 sketch = np.bitwise_xor.reduceat(words.reshape(-1, 4), ends[:-1] // 4, axis=0)
+                need = np.frombuffer(row["counts"], np.int64).reshape(-1, 2)
                 yield out(doc_id=np.frombuffer(row["docs"], np.int64), set_id=own,
-                          n_shingles=sizes, wide=[words[a:b] for a, b in zip(ends, ends[1:])],
+                          n_shingles=sizes, need_0=need[:, 0].copy(), need_1=need[:, 1].copy(), wide=[words[a:b] for a, b in zip(ends, ends[1:])],
                           **{p: np.ascontiguousarray(sketch[:, k]) for k, p in enumerate(_SKETCH)})
     if not keys:
         return
@@ -267,12 +280,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                   .mapInArrow(_shared_blocks, _FOUND), "blocks")
     documents = rows.where("key is null")
     sets = stored(documents.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.any_value("wide").alias("wide"), *[F.min(c).alias(c) for c in ("n_shingles", *_SKETCH)]), "sets")
+        F.min("doc_id").alias("node"), F.any_value("wide").alias("wide"), *[F.max(c).alias(c) for c in ("n_shingles", "need_0", "need_1", *_SKETCH)]), "sets")
     shared = rows.where("key is not null").select("key", "set_id", "held")
     agreed = shared.groupBy("set_id").agg(F.sum("held").alias("agreed"))
     # Sketches stay in this table, one row a set, as sets share many blocks.
     ranked = sized_broadcast(stored(agreed.join(sets.drop("wide"), "set_id"), "ranked"))
-    members = stored(shared.join(ranked, "set_id").select("key", "held", "node", "agreed", "n_shingles"), "members")
+    odd = F.pmod("key", F.lit(2))
+    common_first = Window.partitionBy("set_id", odd).orderBy(F.desc("held"), "key")
+    members = stored(shared.withColumn("place", F.row_number().over(common_first)).join(ranked, "set_id")
+                     .where(F.col("place") >= F.when(odd == 1, F.col("need_1")).otherwise(F.col("need_0")))
+                     .select("key", "held", "node", "agreed", "n_shingles"), "members")
 
     whole = F.struct("agreed", (-F.col("node")).alias("least"), "node", "n_shingles")
     hubs = members.groupBy("key").agg(F.max(whole).alias("hub")).select("key", "hub.*")
