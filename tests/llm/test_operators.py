@@ -77,6 +77,19 @@ def test_near_duplicate_components(docs, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(s), root[k]) for k, s in sets.items()}
 
 
+def test_links_among_documents_that_share_a_passage(spark):
+    """Made-up texts, half of each one passage: only the few changed copies among them are linked."""
+    rng, passage, rows = random.Random(3), [f"p{k}" for k in range(200)], []
+    for k in range(60):
+        words = passage + [f"w{rng.randint(0, 10**9)}" for _ in range(200)]
+        rows.append((k, " ".join(words)))
+        if k % 10 == 0:
+            words[rng.randint(0, 399)] = "changed"
+            rows.append((100 + k, " ".join(words)))
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k % 100 for k, _ in rows}
+
+
 def test_large_group_of_near_copies(spark):
     """Copies of one text, each changed in up to three places: links exist between few of them only."""
     rng, base = random.Random(1), [f"w{k}" for k in range(150)]
