@@ -142,6 +142,15 @@ def test_source_mixture(docs, empty):
     assert {r.doc_id: r.n for r in words.collect()} == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+def test_small_source_that_no_shard_draws(spark):
+    large = mixing.SHARD_BLOCKS - 3  # with the small source's three slots, one full shard
+    chances = np.array([large, 3]) / mixing.SHARD_BLOCKS
+    seed = next(s for s in range(1000) if not np.random.default_rng([s, 0]).multinomial(mixing.SHARD_BLOCKS, chances)[1])
+    rows = spark.createDataFrame([(1, "w " * large * mixing.BLOCK_WORDS, "a"), (2, "ten words " * 5, "b")], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mixing.words_taken(rows, seed).collect()}
+    assert taken == {1: large * mixing.BLOCK_WORDS, 2: 30}
+
+
 def test_passages_of_earlier_documents_go(docs, empty):
     texts, first = texts_of(docs), {}
     for k in sorted(texts):
