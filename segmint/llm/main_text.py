@@ -23,7 +23,9 @@ from segmint.llm.trees import apply_tree, fit_tree
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 #: Elements whose contents are no text of the page.
-HIDDEN = set("script style template noscript svg math iframe object canvas audio video select option textarea button head".split())
+HIDDEN = set("script style template noscript svg math iframe object canvas audio video select option textarea button head title".split())
+#: Elements that can stand in a head; its end tag may be left out before any other, and before text.
+HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = set("nav footer aside form menu dialog".split())
 #: Words of class, id and role attributes that name boilerplate.
@@ -38,26 +40,39 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, bool, bool, str | None]] = []
-        self.links = self.hidden = 0
+        self.open: list[tuple[str, bool, bool, bool, str | None]] = []  # tag, hidden, in an article, in boilerplate, label
+        self.links = 0
         self.fresh = True
 
+    def _around(self):
+        return self.open[-1] if self.open else ("", False, False, False, None)
+
+    def _close(self, tag):
+        """End the innermost element of this name with all that is open in it."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k][0] == tag:
+                del self.open[k:]
+                break
+
     def handle_starttag(self, tag, attrs):
+        around = self._around()[0]
+        if tag == "body":
+            self._close("head")
+        elif around == "head" and tag not in HEAD or around == "option" and tag in ("option", "optgroup"):
+            self.open.pop()
         if tag not in INLINE:
             self.fresh = True
         if tag == "br" and not self.fresh:
             self.blocks[-1][0].append("\n")
         if tag in VOID:
             return
-        if tag in HIDDEN:
-            self.hidden += 1
-        elif tag == "a":
+        if tag == "a":
             self.links = 1
         elif tag not in INLINE and tag not in ("p", "li"):
-            _, article, boilerplate, label = self.open[-1] if self.open else ("", False, False, None)
+            _, hidden, article, boilerplate, label = self._around()
             named = dict(attrs)
             words = " ".join(filter(None, (named.get("class"), named.get("id"), named.get("role"))))
-            self.open.append((tag, article or tag in ("article", "main") or "main" in words.split(),
+            self.open.append((tag, hidden or tag in HIDDEN, article or tag in ("article", "main") or "main" in words.split(),
                               boilerplate or tag in BOILERPLATE or tag == "header" and not article or bool(HINTS.search(words)),
                               named.get("data-main", label)))
 
@@ -71,21 +86,18 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.fresh = True
-        if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
-        elif tag == "a":
+        if tag == "a":
             self.links = 0
         else:
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == tag:
-                    del self.open[k:]
-                    break
+            self._close(tag)
 
     def handle_data(self, data):
-        if self.hidden or self.fresh and not data.strip():
+        if self._around()[0] == "head" and data.strip():
+            self.open.pop()
+        _, hidden, article, boilerplate, label = self._around()
+        if hidden or self.fresh and not data.strip():
             return
         if self.fresh:
-            _, article, boilerplate, label = self.open[-1] if self.open else ("", False, False, None)
             self.blocks.append([[], 0, 0, article, boilerplate, label])
             self.fresh = False
         block, n = self.blocks[-1], len(data.split())

@@ -188,6 +188,18 @@ def test_main_text_of_unlike_pages(spark):
     assert got == {1: "A & B\nShort bold text.\nMore", 2: "", 3: "", 4: "Text", 5: "Real\ntext"}
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<main><p>One<select><option>A<option>B</select><p>Two</main>", "One\nTwo"),
+    ("<main><p>One<select><optgroup><option>A<optgroup><option>B</select><p>Two</main>", "One\nTwo"),
+    ("<main><p>One<datalist><option>A<option>B</option></datalist><p>Two</main>", "One\nTwo"),
+    ("<html><head><title>T</title><body><main><p>One</main>", "One"),
+    ("<head><meta charset=utf-8><title>T</title><main><p>One</main>", "One"),
+    ("<title>T</title><main><p>One</main>", "One"),
+    ("<head><title>T</title></head><main><button><svg><g></svg>Go</button><p>One</main>", "One")])
+def test_main_text_after_end_tags_left_out(html, text):
+    assert main_text.main_text(html, main_text.block_classifier()) == text
+
+
 def test_personal_data_beside_other_numbers(spark, empty):
     # Made-up addresses and numbers.
     text = "Call +1 (269) 555-3296 4524132264652876 or a.b@mail.example.com from 10.0.0.1, version 1.2.3 of 2019-10-12"
