@@ -211,6 +211,17 @@ def test_personal_data_beside_other_numbers(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_addresses_that_plain_patterns_miss(spark):
+    # Made-up addresses; the last lines have none.
+    texts = {"Write to anna@müller.de today": "Write to [EMAIL] today", "josé@example.com": "[EMAIL]", "name (at) example.com": "[EMAIL]",
+             "mail anna dot meier at example dot com now": "mail [EMAIL] now", "rené.b@example.com": "[EMAIL]", "иван@почта.рф": "[EMAIL]",
+             "We looked at polka dot dresses": None, "Read more at example.com today.": None, "3 @ 4.50 each": None, "thanks @john.doe for it": None}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.find_personal_data(rows, redact=True).collect()}
+    assert [got[k].text for k in range(len(texts))] == [after or before for before, after in texts.items()]
+    assert [got[k].base_spans for k in range(4)] == [""] * 4
+
+
 def test_counts_follow_edits(spark, docs):
     ranks = bpe.read_ranks()
     count = lambda t: len(bpe.encoder_for(ranks).encode(t)) // 4
