@@ -7,17 +7,23 @@ again, so that a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm import bpe, mixing, ngram_join, personal_data, quality
 from segmint.llm.common import stored, table
 
 
+def _made_id(docs: DataFrame) -> Column:
+    """An id from a row's contents, above all ids that count up from 0."""
+    return F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep; rows without a doc_id can't be judged and go."""
+    """Documents that the quality rules keep; rows without a doc_id get one from their contents."""
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", _made_id(docs)))
     rejected = quality.judge_quality(docs).where("not kept").select("doc_id")
-    return docs.where("doc_id is not null").join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from segmint.llm import (bpe, licenses, main_text, mixing, neighbours, ngram_join, passages, personal_data, quality,
                          token_counts)
 
@@ -127,6 +128,13 @@ def test_quality_statistics_and_outliers(spark, docs, empty):
     assert all(kept[k] for k, *_ in plain) and not any(kept[k] for k, *_ in junk)
 
 
+def test_good_documents_without_id_stay(spark, docs):
+    kept = corpus_pipeline.good_documents(spark, docs, "").select("text").collect()
+    without = corpus_pipeline.good_documents(spark, docs.withColumn("doc_id", F.lit(None).cast("long")), "")
+    got = without.select("doc_id", "text").collect()
+    assert kept and sorted(r.text for r in got) == sorted(r.text for r in kept) and all(r.doc_id for r in got)
+
+
 def test_source_mixture(docs, empty):
     rows = mixing.words_taken(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
