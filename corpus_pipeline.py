@@ -26,11 +26,24 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
+def _own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with each id once: equal rows become one, and of unlike rows all but one get an id from their contents."""
+    shared = stored(docs.groupBy("doc_id").agg(F.count("*").alias("rows_"), F.min(_made_id(docs)).alias("first_"))
+                    .where("rows_ > 1"), "shared-ids")
+    if shared.isEmpty():
+        return docs
+    made = _made_id(docs)
+    again = docs.join(shared, "doc_id").withColumn(
+        "doc_id", F.when(made == F.col("first_"), F.col("doc_id")).otherwise(made)).select(docs.columns).dropDuplicates()
+    return docs.join(shared, "doc_id", "left_anti").select(docs.columns).unionByName(again)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates (five-word shingles, similarity 0.8): the smallest id."""
+    docs = _own_ids(docs.where("doc_id is not null"))
     linked = ngram_join.near_duplicates(docs, n=5, percent=80)
     copies = linked.where("doc_id != component_id").select("doc_id")
-    return docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def redacted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -135,6 +135,13 @@ def test_good_documents_without_id_stay(spark, docs):
     assert kept and sorted(r.text for r in got) == sorted(r.text for r in kept) and all(r.doc_id for r in got)
 
 
+def test_rows_that_share_an_id_become_one_or_get_their_own(spark):
+    texts = [" ".join(f"{start}{k}" for k in range(30)) for start in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[2])]
+    got = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in got) == texts and len({r.doc_id for r in got}) == 3 and {1, 2} < {r.doc_id for r in got}
+
+
 def test_source_mixture(docs, empty):
     rows = mixing.words_taken(docs).collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
