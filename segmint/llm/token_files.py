@@ -39,9 +39,9 @@ LAYOUT = {
     "parquet.enable.dictionary#ids.list.element": "true", "compression": "zstd",
 }
 #: Bytes of text whose runs are looked up at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Remembered tokens of runs; the memory is emptied when it is full.
-MOST_REMEMBERED = 8_000_000
+MOST_REMEMBERED = 4_000_000
 
 
 class RunEncoder:
