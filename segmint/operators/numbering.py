@@ -5,22 +5,24 @@ one task. Instead the rows are range-partitioned on the ordering (with a
 unique tie-breaker, so a hot value still splits across partitions), sorted
 within each partition and numbered locally. The partitioned result is
 checkpointed so the per-partition counts and the final numbers see the very
-same partitions; then each partition's offset is added. Only one count per
-(partition, group) reaches the driver.
+same partitions; then each partition's offset is joined on. Only one count per
+(partition, group) reaches the driver and goes out again as a small table.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segmint.session import cut_lineage
 
 _PART = "_range_part"
 _LOCAL = "_range_local"
-_SEP = "\u0001"
+_OFFSET = "_range_offset"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -39,13 +41,18 @@ def _ranged(df: DataFrame, order_cols: list[Column], num_partitions: int | None)
     return cut_lineage(ranged)
 
 
-def _lookup(mapping: dict, key: Column) -> Column:
-    if not mapping:
-        return F.lit(0).cast("long")
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v).cast("long")]
-    return F.element_at(F.create_map(*pairs), key)
+def _with_offsets(ranged: DataFrame, offsets: list[tuple], group_col: str | None, name: str) -> DataFrame:
+    """Local numbers plus the offset of each (partition, group), of which there are few."""
+    fields = [T.StructField("_part", T.IntegerType()), T.StructField(_OFFSET, T.LongType())]
+    if group_col:
+        fields.append(T.StructField("_group", ranged.schema[group_col].dataType))
+    table = F.broadcast(ranged.sparkSession.createDataFrame(offsets, T.StructType(fields)))
+    matches = F.col(_PART) == F.col("_part")
+    if group_col:
+        matches = matches & F.col(group_col).eqNullSafe(F.col("_group"))
+    return (ranged.join(table, matches)
+            .withColumn(name, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long"))
+            .drop(_PART, _LOCAL, *[f.name for f in fields]))
 
 
 def _cols(cols) -> list[Column]:
@@ -57,12 +64,8 @@ def with_global_position(df: DataFrame, order_by: list, name: str = "pos",
     """Add a zero-based position following ``order_by``, which must order rows totally."""
     ranged = _ranged(df, _cols(order_by), num_partitions)
     counts = {r[_PART]: r["n"] for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, 0
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    offset = _lookup(offsets, F.col(_PART))
-    return ranged.withColumn(name, (offset + F.col(_LOCAL)).cast("long")).drop(_PART, _LOCAL)
+    before = accumulate((counts[p] for p in sorted(counts)), initial=0)
+    return _with_offsets(ranged, list(zip(sorted(counts), before)), None, name)
 
 
 def number_within_groups(df: DataFrame, group_col: str, order_by: list, name: str = "sno",
@@ -73,8 +76,8 @@ def number_within_groups(df: DataFrame, group_col: str, order_by: list, name: st
     partitioning over ``(group_col, *order_by)`` serves all groups. Inside a
     partition rows are sorted by group first, so a row's number is its local
     index, plus the group's rows in earlier partitions, minus the rows of
-    smaller groups in its own partition. One offset per (partition, group) goes
-    into the plan, so ``group_col`` is meant for metrics or report grains.
+    smaller groups in its own partition. ``group_col`` may be a struct; it is meant
+    for few groups, such as metrics, dates or report grains.
     """
     ranged = _ranged(df, _cols([group_col, *order_by]), num_partitions)
     rows = ranged.groupBy(_PART, group_col).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -82,13 +85,11 @@ def number_within_groups(df: DataFrame, group_col: str, order_by: list, name: st
     for r in rows:
         per_part[r[_PART]][r[group_col]] = r["n"]
     seen = defaultdict(int)
-    offsets = {}
+    offsets = []
     for p in sorted(per_part):
         smaller = 0
         for g in sorted(per_part[p]):
-            offsets[f"{p}{_SEP}{g}"] = seen[g] - smaller
+            offsets.append((p, seen[g] - smaller, g))
             smaller += per_part[p][g]
             seen[g] += per_part[p][g]
-    key = F.concat_ws(_SEP, F.col(_PART).cast("string"), F.col(group_col).cast("string"))
-    numbered = ranged.withColumn(name, (F.col(_LOCAL) + _lookup(offsets, key)).cast("long")).drop(_PART, _LOCAL)
-    return numbered, dict(seen)
+    return _with_offsets(ranged, offsets, group_col, name), dict(seen)

@@ -26,11 +26,12 @@ QUANTILE_SCHEMA = T.StructType([
 ])
 
 
-def _long_form(df: DataFrame, metrics: list[str], key: str) -> DataFrame:
+def _long_form(df: DataFrame, metrics: list[str], key: str, group: str | None) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                       for m in metrics])
-    return (df.select(key, F.explode(pairs).alias("p"))
-            .select(F.col("p.metric").alias("metric"), F.col("p.value").alias("value"), key)
+    group_value = F.col(group) if group else F.lit(0)
+    return (df.select(key, group_value.alias("group"), F.explode(pairs).alias("p"))
+            .select(F.struct("group", "p.metric").alias("of"), F.col("p.value").alias("value"), key)
             .where(F.col("value").isNotNull()))
 
 
@@ -44,28 +45,29 @@ def _interpolate(value_at, n: int, probs) -> list[float]:
 
 
 def exact_quantiles(df: DataFrame, metrics: list[str], key: str, probs=(0.25, 0.5, 0.75)) -> dict[str, list[float]]:
-    """``{metric: [q(p) for p in probs]}``, exact with linear interpolation; None for a metric without values.
+    """``{metric: [q(p) for p in probs]}``, exact with linear interpolation; None for a metric without values."""
+    return exact_quantiles_by(df, None, metrics, key, probs).get(0) or {m: [None for _ in probs] for m in metrics}
 
-    Every value is numbered globally with a range partitioning, and only the
-    rows around the wanted positions are fetched. ``key`` must be unique per
-    row of ``df``; it breaks ties so equal values spread over several range
-    partitions.
+
+def exact_quantiles_by(df: DataFrame, group: str | None, metrics: list[str], key: str,
+                       probs=(0.25, 0.5, 0.75)) -> dict[object, dict[str, list[float]]]:
+    """``{group value: {metric: [q(p) for p in probs]}}`` for all groups in one pass; None for a metric without values.
+
+    Every value is numbered within its group and metric with one range partitioning, and
+    only the rows around the wanted positions are fetched. ``key`` must be unique per row of
+    a group; it breaks ties so equal values spread over several range partitions.
     """
-    numbered, sizes = number_within_groups(_long_form(df, metrics, key), "metric", ["value", key], name="rank")
-    wanted = {}
-    for m, n in sizes.items():
-        for p in probs:
-            h = p * (n - 1)
-            wanted.setdefault(m, set()).update({math.floor(h), math.ceil(h)})
-    cond = F.lit(False)
-    for m, ranks in wanted.items():
-        cond = cond | ((F.col("metric") == m) & F.col("rank").isin(*sorted(ranks)))
-    found = {(r["metric"], r["rank"]): r["value"]
-             for r in numbered.where(cond).select("metric", "rank", "value").collect()}
+    numbered, sizes = number_within_groups(_long_form(df, metrics, key, group), "of", ["value", key], name="rank")
+    wanted = {(of, rank) for of, n in sizes.items() for p in probs for rank in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    if not wanted:
+        return {}
+    schema = T.StructType([T.StructField("of", numbered.schema["of"].dataType), T.StructField("rank", T.LongType())])
+    places = F.broadcast(df.sparkSession.createDataFrame(sorted(wanted), schema))
+    found = {(r["of"], r["rank"]): r["value"] for r in numbered.join(places, ["of", "rank"]).collect()}
     out = {}
-    for m in metrics:
-        n = sizes.get(m)
-        out[m] = _interpolate(lambda k, m=m: found[(m, k)], n, probs) if n else [None for _ in probs]
+    for of, n in sizes.items():
+        out.setdefault(of["group"], {m: [None for _ in probs] for m in metrics})[of["metric"]] = \
+            _interpolate(lambda k, of=of: found[(of, k)], n, probs)
     return out
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, SegmentationConfig
 from segmint.functions import rules
 from segmint.operators import cleaning, customers, lookups, loyalty, quantiles
-from segmint.session import cut_lineage, scratch_path
+from segmint.session import cut_lineage, scratch_path, store_folder
 from segmint.sources.tables import Tables, load_tables
 from segmint.sources.versioned import PublishStore
 
@@ -516,5 +516,5 @@ def customer_profiles(spark: SparkSession, source: str, store_root: str | None =
     version whole; readers never see a mix of the two.
     """
     profiles = run(spark, source).profiles
-    written = _write_tables(spark, store_root, {"customer_profiles": profiles}, "profiles")
+    written = _write_tables(spark, store_root or store_folder(spark), {"customer_profiles": profiles}, "profiles")
     return _read_back(written, ["customer_profiles"], profiles.schema)

@@ -7,7 +7,9 @@ publishes the customer list as the scope's new active version;
 new version folder of a :class:`~segmint.sources.versioned.PublishStore` and
 becomes visible with one commit record, after which the submission is
 recorded as complete. A rerun of the same submission after a stop at any
-point never publishes twice.
+point never publishes twice. Publishing writes only the new rows: earlier versions
+of a scope turn inactive when the commit is read. The two jobs meet in the stored
+profile table alone, so they can run in separate processes (``run_night``).
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from segmint.operators.numbering import with_global_position
 from segmint.operators.rollups import GRAINS, REPORT_COLUMNS
 from segmint.plans.profiles import PROFILE_COLUMNS, ProfileRun
 from segmint.plans.reports import ReportRun
-from segmint.session import scratch_path
-from segmint.sources.tables import load_tables
-from segmint.sources.versioned import PublishStore, StopRequested, supersede
+from segmint.session import scratch_path, store_folder
+from segmint.sources.tables import Tables, load_tables
+from segmint.sources.versioned import PublishStore, StopRequested
 
 SEGMENT_LIST = "segment_list"
 CUSTOMER_LIST = "customer_list"
@@ -83,13 +85,14 @@ def customer_list_rows(profile_rows: DataFrame, project_id: str, widget_id: str)
         F.lit(project_id).alias("project_id"), "sno", F.lit(widget_id).alias("widget_id"),
         "customer_id", "recency", "frequency", "monetary", "product_range", "spend_band", "frequency_band",
         "range_band", "recency_band", "calendar_affinity", "growth_band", "loyalty_tier", "trait_segment",
-        "age_band", "income_band", rules.segment_order("trait_segment").alias("segment_order"), "micro_segment")
+        "age_band", "income_band", rules.segment_order("trait_segment").alias("segment_order"), "micro_segment",
+        F.lit("Y").alias("active"))
 
 
 def segment_list_rows(list_rows: DataFrame, created_at) -> DataFrame:
     """The history-shaped rows (labels, tier, numbering) of a customer list version."""
     return list_rows.select("project_id", "widget_id", "sno", "customer_id", "micro_segment", "trait_segment",
-                            "loyalty_tier", F.lit(created_at).cast("timestamp").alias("created_at"))
+                            "loyalty_tier", "active", F.lit(created_at).cast("timestamp").alias("created_at"))
 
 
 def _profile_rows(run: ProfileRun) -> DataFrame:
@@ -101,7 +104,11 @@ def _store(spark: SparkSession, store_root: str | None) -> PublishStore:
     return PublishStore(spark, store_root or scratch_path(spark, "publish"))
 
 
-def run_segmentation(spark: SparkSession, source: str, store: PublishStore, project_id: str,
+def _tables(spark: SparkSession, source: str | Tables) -> Tables:
+    return source if isinstance(source, Tables) else load_tables(spark, source)
+
+
+def run_segmentation(spark: SparkSession, source: str | Tables, store: PublishStore, project_id: str,
                      widget_id: str = DEFAULT_CONFIG.default_widget_id, submission_id: str | None = None,
                      stop_at: str | None = None) -> None:
     """The profile job for one scope.
@@ -112,7 +119,7 @@ def run_segmentation(spark: SparkSession, source: str, store: PublishStore, proj
     if store.committed_submission(submission_id):
         store.record_submission(submission_id)
         return
-    run = ProfileRun(load_tables(spark, source))
+    run = ProfileRun(_tables(spark, source))
     entries = []
     entries += store.write_version("quarantine_orders", run.headers.where(F.col("defect").isNotNull()), [], ())
     entries += store.write_version("quarantine_lines", run.lines.where(F.col("defect").isNotNull()), [], ())
@@ -121,20 +128,17 @@ def run_segmentation(spark: SparkSession, source: str, store: PublishStore, proj
     entries += store.write_version(PROFILE_TABLE, profiles.select(*PROFILE_COLUMNS), [], ())
     _stop(stop_at, "after_profiles")
     created_at = _run_time()
-    scope = {"project_id": project_id, "widget_id": widget_id}
     list_rows = customer_list_rows(profiles, project_id, widget_id)
-    entries += store.write_version(
-        CUSTOMER_LIST, supersede(store.current(CUSTOMER_LIST), list_rows, scope), LIST_SCOPE, (project_id, widget_id))
-    entries += store.write_version(
-        SEGMENT_LIST, supersede(store.current(SEGMENT_LIST), segment_list_rows(list_rows, created_at), scope)
-        .select(*SEGMENT_LIST_COLUMNS), LIST_SCOPE, (project_id, widget_id))
+    entries += store.write_version(CUSTOMER_LIST, list_rows, LIST_SCOPE, (project_id, widget_id))
+    entries += store.write_version(SEGMENT_LIST, segment_list_rows(list_rows, created_at).select(*SEGMENT_LIST_COLUMNS),
+                                   LIST_SCOPE, (project_id, widget_id))
     _stop(stop_at, "after_list")
     store.commit(entries, submission_id)
     _stop(stop_at, "after_commit")
     store.record_submission(submission_id)
 
 
-def run_period_report(spark: SparkSession, source: str, store: PublishStore, project_id: str, widget_id: str,
+def run_period_report(spark: SparkSession, source: str | Tables, store: PublishStore, project_id: str, widget_id: str,
                       widget_name: str, submission_id: str | None = None, stop_at: str | None = None,
                       segments: DataFrame | None = None) -> None:
     """The report job: publish the four period tables of one scope together.
@@ -145,16 +149,14 @@ def run_period_report(spark: SparkSession, source: str, store: PublishStore, pro
     if store.committed_submission(submission_id):
         store.record_submission(submission_id)
         return
-    report = ReportRun(load_tables(spark, source), segments).period_report
-    scope = {"project_id": project_id, "widget_id": widget_id, "widget_name": widget_name}
+    report = ReportRun(_tables(spark, source), segments).period_report
     scoped = report.select(F.lit(project_id).alias("project_id"), F.lit(widget_id).alias("widget_id"),
-                           F.lit(widget_name).alias("widget_name"), *REPORT_COLUMNS)
+                           F.lit(widget_name).alias("widget_name"), *REPORT_COLUMNS, F.lit("Y").alias("active"))
     entries = []
     for i, grain in enumerate(GRAINS):
         rows = scoped.where(F.col("grain") == grain)
-        table = period_table(grain)
-        entries += store.write_version(table, supersede(store.current(table), rows, scope)
-                                       .select(*PERIOD_TABLE_COLUMNS), REPORT_SCOPE, (project_id, widget_id, widget_name))
+        entries += store.write_version(period_table(grain), rows.select(*PERIOD_TABLE_COLUMNS), REPORT_SCOPE,
+                                       (project_id, widget_id, widget_name))
         if i == 1:
             _stop(stop_at, "after_list")
     store.commit(entries, submission_id)
@@ -162,11 +164,39 @@ def run_period_report(spark: SparkSession, source: str, store: PublishStore, pro
     store.record_submission(submission_id)
 
 
+def run_night(spark: SparkSession, source: str | Tables, store_root: str, project_id: str, widget_id: str,
+              widget_name: str, submission_id: str) -> None:
+    """Profile job, then report job on the labels of the stored profile table, in one lasting store.
+
+    The jobs are recorded as ``<submission_id>/list`` and ``<submission_id>/periods``, each after its
+    publish; a rerun after a stop goes on where the first run ended.
+    """
+    run_segmentation(spark, source, PublishStore(spark, store_root), project_id, widget_id, f"{submission_id}/list")
+    store = PublishStore(spark, store_root)  # the report knows only what the folder holds
+    segments = store.current(PROFILE_TABLE).select("customer_id", "trait_segment", "micro_segment")
+    run_period_report(spark, source, store, project_id, widget_id, widget_name, f"{submission_id}/periods", segments=segments)
+
+
+def night_summary(store: PublishStore, submission_id: str) -> DataFrame:
+    """``table_name, active, row_count, revenue`` of the five tables that one night published; 0 for an empty version."""
+    def of(name: str, table: str, job: str, money: str) -> DataFrame:
+        active = "Y" if store.is_active(table, f"{submission_id}/{job}") else "N"
+        return store.published(table, f"{submission_id}/{job}").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(money), F.lit(0)).cast("decimal(28,2)").alias("revenue")).select(
+            F.lit(name).alias("table_name"), F.lit(active).alias("active"), "row_count", "revenue")
+
+    out = of("list", CUSTOMER_LIST, "list", "monetary")
+    for grain in GRAINS:
+        out = out.unionByName(of(grain, period_table(grain), "periods", "revenue"))
+    return out
+
+
 def published_period_rows(store: PublishStore, project_id: str, widget_id: str, widget_name: str) -> DataFrame:
     """The active rows of the four period tables of one scope, with their grain."""
     out = None
     for grain in GRAINS:
-        cur = store.current(period_table(grain))
+        cur = store.published(period_table(grain))
         if cur is None:
             continue
         rows = cur.where((F.col("project_id") == project_id) & (F.col("widget_id") == widget_id)
@@ -180,8 +210,8 @@ def published_period_rows(store: PublishStore, project_id: str, widget_id: str,
 # ---------------------------------------------------------------------------------------
 
 def replace_profile_table(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
-    """Store the customer profiles as the profile table, replacing it whole; read it back."""
-    store = _store(spark, store_root)
+    """Store the customer profiles as the lasting profile table, replacing it whole; read it back."""
+    store = PublishStore(spark, store_root or store_folder(spark))
     run = ProfileRun(load_tables(spark, source))
     entries = store.write_version(PROFILE_TABLE, run.profiles, [], ())
     store.commit(entries, "replace-profiles")
@@ -201,13 +231,11 @@ def publish_supersede(spark: SparkSession, source: str, store_root: str | None =
     numbered = numbered_by_customer(snapshot)
     rows = numbered.select(F.lit(EXAMPLE_PROJECT).alias("project_id"), F.lit(widget_id).alias("widget_id"),
                            "sno", "customer_id", "micro_segment", "trait_segment",
-                           F.lit(None).cast("string").alias("loyalty_tier"),
+                           F.lit(None).cast("string").alias("loyalty_tier"), F.lit("Y").alias("active"),
                            F.lit(_run_time()).cast("timestamp").alias("created_at"))
-    scope = {"project_id": EXAMPLE_PROJECT, "widget_id": widget_id}
-    entries = store.write_version(SEGMENT_LIST, supersede(store.current(SEGMENT_LIST), rows, scope)
-                                  .select(*SEGMENT_LIST_COLUMNS), LIST_SCOPE, (EXAMPLE_PROJECT, widget_id))
+    entries = store.write_version(SEGMENT_LIST, rows.select(*SEGMENT_LIST_COLUMNS), LIST_SCOPE, (EXAMPLE_PROJECT, widget_id))
     store.commit(entries, "publish-snapshot")
-    return store.current(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
+    return store.published(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
 
 
 def publish_customer_list(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
@@ -215,7 +243,7 @@ def publish_customer_list(spark: SparkSession, source: str, store_root: str | No
     store = _store(spark, store_root)
     widget_id = DEFAULT_CONFIG.default_widget_id
     run_segmentation(spark, source, store, EXAMPLE_PROJECT, widget_id)
-    cur = store.current(CUSTOMER_LIST)
+    cur = store.published(CUSTOMER_LIST)
     return cur.where((F.col("project_id") == EXAMPLE_PROJECT) & (F.col("widget_id") == widget_id)
                      & (F.col("active") == "Y")).select(*CUSTOMER_LIST_COLUMNS, "active")
 
@@ -225,7 +253,7 @@ def segmentation_job(spark: SparkSession, source: str, store_root: str | None =
     store = _store(spark, store_root)
     import_history(store, load_tables(spark, source).segment_list_history)
     run_segmentation(spark, source, store, EXAMPLE_PROJECT)
-    return store.current(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
+    return store.published(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
 
 
 def segmentation_job_restart(spark: SparkSession, source: str, store_root: str | None = None,
@@ -239,7 +267,7 @@ def segmentation_job_restart(spark: SparkSession, source: str, store_root: str |
     except StopRequested:
         pass
     run_segmentation(spark, source, store, EXAMPLE_PROJECT, submission_id=submission_id)
-    return store.current(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
+    return store.published(SEGMENT_LIST).select(*SEGMENT_LIST_COLUMNS)
 
 
 def _period_job(spark, source, store_root, stop_at=None) -> DataFrame:
@@ -273,3 +301,23 @@ def period_report_job_restart(spark: SparkSession, source: str, store_root: str
     """The report job stopped between two of the four tables, then rerun."""
     rows = _period_job(spark, source, store_root, stop_at=stop_at)
     return rows.select("project_id", "widget_id", "widget_name", "active", *REPORT_COLUMNS)
+
+
+#: The first of two nights in :func:`nightly_segmentation_runs` sees the orders loaded before this time.
+SECOND_NIGHT = "2020-01-01 00:00:00+00:00"
+
+
+def nightly_segmentation_runs(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
+    """Both jobs on two successive nights of growing data; what each night published, as read back after the second.
+
+    One row per night and table. The nights share nothing but the lasting store.
+    """
+    root = store_root or store_folder(spark)
+    tables, run = load_tables(spark, source), uuid.uuid4().hex
+    early = tables.replaced(order_header=tables.order_header.where(F.col("loaded_at") < F.lit(SECOND_NIGHT).cast("timestamp")))
+    for night, received in ((1, early), (2, tables)):
+        run_night(spark, received, root, EXAMPLE_PROJECT, DEFAULT_CONFIG.default_widget_id, EXAMPLE_WIDGET_NAME, f"{run}/{night}")
+    first, second = (night_summary(PublishStore(spark, root), f"{run}/{night}").select(
+        F.lit(night).alias("night"), "table_name", "active", "row_count", "revenue")
+        for night in (1, 2))
+    return first.unionByName(second)

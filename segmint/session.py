@@ -44,14 +44,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def store_folder(spark: SparkSession) -> str:
+    """The lasting folder of published tables, where later jobs find what earlier ones stored.
 
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_fs_path(path), exist_ok=True)
+    ``spark.segmint.store.dir`` names it; without that setting it lies beside the checkpoints.
+    """
+    configured = spark.conf.get("spark.segmint.store.dir", None)
+    beside = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return configured or f"{beside.rstrip('/')}/segmint-store"

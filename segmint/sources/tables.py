@@ -113,6 +113,13 @@ class Tables:
         object.__setattr__(self, name, df)
         return df
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with some of them exchanged, for example for the rows received so far."""
+        other = Tables(self.spark, self.source)
+        for name, df in frames.items():
+            object.__setattr__(other, name, df)
+        return other
+
 
 def load_tables(spark: SparkSession, source: str) -> Tables:
     return Tables(spark, source)

@@ -1,26 +1,30 @@
 """Versioned publishing of result tables on plain Parquet.
 
 A published table lives under ``<root>/<table>/`` as immutable version
-folders, one per scope and version (``scope_key=<k>/version=<v>/``), written
-with Spark's ordinary append. A version becomes visible only when its commit
-record is added to ``<root>/_commits`` - one small Parquet file written by a
-single-task job, so it appears whole or not at all. One commit record can
-switch several tables at once (the four period tables switch together).
-
-Readers take, for each table and scope, the latest committed version. An
-interrupted run leaves at most an uncommitted version folder, which no reader
-ever sees; rerunning the same submission finds its commit record and does
-not publish twice. Other scopes' folders are never touched.
+folders, split by scope (``version=<v>/scope_key=<k>/``). A version becomes
+visible only when its commit record is added under ``<root>/_commits`` - one
+small Parquet file written by a single-task job, so it appears whole or not
+at all. One commit record can switch several tables at once (the four period
+tables switch together). Every write has a folder of its own, so separate
+jobs can publish into one store.
+
+Publishing writes only new rows. Which rows are still active follows from the
+commit log when a table is read: earlier versions of a scope count as
+inactive from the moment a later one is committed, and are never copied.
+
+An interrupted run leaves at most an uncommitted version folder, which no
+reader ever sees; rerunning the same submission finds its commit record and
+does not publish twice. Other scopes are never touched.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -62,7 +66,6 @@ class PublishStore:
 
     spark: SparkSession
     root: str
-    _schemas: dict = field(default_factory=dict)  # of tables written here; an empty version leaves no file to read one from
 
     def _path(self, *parts) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -77,10 +80,10 @@ class PublishStore:
 
     # -- log ---------------------------------------------------------------------
     def commits(self) -> DataFrame:
-        return self._read(self._path("_commits"), COMMIT_SCHEMA)
+        return self._read(self._path("_commits"), COMMIT_SCHEMA).select(*COMMIT_SCHEMA.fieldNames())
 
     def submissions(self) -> DataFrame:
-        return self._read(self._path("_submissions"), SUBMISSION_SCHEMA)
+        return self._read(self._path("_submissions"), SUBMISSION_SCHEMA).select(*SUBMISSION_SCHEMA.fieldNames())
 
     def committed_submission(self, submission_id: str) -> bool:
         return self.commits().where(F.col("submission_id") == submission_id).limit(1).count() > 0
@@ -90,12 +93,12 @@ class PublishStore:
         now = datetime.now(timezone.utc)
         rows = [(t, k, v, submission_id, now) for t, k, v in entries]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._path("_commits")))
+         .write.parquet(self._path("_commits", f"commit={new_version_id()}")))
 
     def record_submission(self, submission_id: str, status: str = "COM") -> None:
         rows = [(submission_id, status, datetime.now(timezone.utc))]
         (self.spark.createDataFrame(rows, SUBMISSION_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._path("_submissions")))
+         .write.parquet(self._path("_submissions", f"commit={new_version_id()}")))
 
     # -- data --------------------------------------------------------------------
     def write_version(self, table: str, rows: DataFrame, scope_cols: list[str],
@@ -107,43 +110,58 @@ class PublishStore:
         the rows gets the version; their keys are read back from the data.
         """
         version = new_version_id()
-        self._schemas[table] = rows.schema
-        keyed = rows.withColumn("scope_key", scope_key_column(scope_cols)).withColumn("version", F.lit(version))
-        keyed.write.mode("append").partitionBy("scope_key", "version").parquet(self._path(table))
         if scope_values is not None:
-            keys = [scope_key_of(scope_values)]
-        else:
-            written = self.spark.read.schema(keyed.schema).parquet(self._path(table)).where(F.col("version") == version)
-            keys = [r["scope_key"] for r in written.select("scope_key").distinct().collect()]
-        return [(table, k, version) for k in keys]
+            key = scope_key_of(scope_values)
+            rows.write.parquet(self.version_path(table, key, version))  # without rows, a file with the schema
+            return [(table, key, version)]
+        keyed = rows.withColumn("scope_key", scope_key_column(scope_cols))
+        folder = self._path(table, f"version={version}")
+        keyed.write.partitionBy("scope_key").parquet(folder)
+        written = self.spark.read.schema(keyed.schema).parquet(folder).select("scope_key").distinct()
+        return [(table, r["scope_key"], version) for r in written.collect()]
 
     def version_path(self, table: str, scope_key: str, version: str) -> str:
         """Folder of one written version of one scope."""
-        return self._path(table, f"scope_key={scope_key}", f"version={version}")
+        return self._path(table, f"version={version}", f"scope_key={scope_key}")
 
-    def current(self, table: str) -> DataFrame | None:
-        """The latest committed version of every scope of ``table``."""
+    def versions(self, table: str) -> DataFrame:
+        """``scope_key, version, submission_id, latest`` of every committed version of ``table``."""
+        last = Window.partitionBy("scope_key").orderBy(F.desc("committed_at"), F.desc("version"))
+        return (self.commits().where(F.col("table_name") == table)
+                .select("scope_key", "version", "submission_id", (F.row_number().over(last) == 1).alias("latest")))
+
+    def is_active(self, table: str, submission_id: str) -> bool:
+        """Whether the version that a submission published is still the latest of its scope."""
+        return not self.versions(table).where((F.col("submission_id") == submission_id) & F.col("latest")).isEmpty()
+
+    def _committed(self, table: str, submission_id: str | None = None) -> DataFrame | None:
+        """Rows of the committed versions of ``table``; ``_latest`` marks the last version of each scope."""
         data = self._read(self._path(table))
         if data is None:
-            return self.spark.createDataFrame([], self._schemas[table]) if table in self._schemas else None
-        latest = (self.commits().where(F.col("table_name") == table)
-                  .groupBy("scope_key")
-                  .agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))
-        return data.join(latest, ["scope_key", "version"], "left_semi").drop("scope_key", "version")
+            return None
+        versions = self.versions(table).withColumnRenamed("latest", "_latest")
+        if submission_id is not None:
+            versions = versions.where(F.col("submission_id") == submission_id)
+        return data.join(versions.drop("submission_id"), ["scope_key", "version"])
+
+    def current(self, table: str) -> DataFrame | None:
+        """The latest committed version of every scope of ``table``."""
+        rows = self._committed(table)
+        if rows is None:
+            return None
+        return rows.where("_latest").drop("scope_key", "version", "_latest")
 
+    def published(self, table: str, submission_id: str | None = None) -> DataFrame | None:
+        """All committed versions of ``table``, or those of one submission.
 
-def new_version_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        Rows of superseded versions have ``active`` 'N', others keep their own flag.
+        """
+        rows = self._committed(table, submission_id)
+        if rows is None:
+            return None
+        return (rows.withColumn("active", F.when(F.col("_latest"), F.col("active")).otherwise(F.lit("N")))
+                .drop("scope_key", "version", "_latest"))
 
 
-def supersede(existing: DataFrame | None, incoming: DataFrame, scope: dict) -> DataFrame:
-    """Earlier rows of the scope flagged inactive, plus the incoming rows as the active version."""
-    in_scope = None
-    for c, v in scope.items():
-        cond = F.col(c) == F.lit(v)
-        in_scope = cond if in_scope is None else in_scope & cond
-    new_rows = incoming.withColumn("active", F.lit("Y"))
-    if existing is None:
-        return new_rows
-    old = existing.where(F.coalesce(in_scope, F.lit(False))).withColumn("active", F.lit("N"))
-    return old.unionByName(new_rows.select(*old.columns))
+def new_version_id() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
