@@ -115,6 +115,13 @@ def validate_lines(order_detail: DataFrame, order_header: DataFrame) -> DataFram
                        defect.alias("defect"))
 
 
+def positive_lines(order_detail: DataFrame) -> DataFrame:
+    """Distinct lines with an order id and a positive amount, whether or not their order has arrived."""
+    return (order_detail.where(F.col("order_id").isNotNull() & (F.col("total_computed") > 0))
+            .select("item_id", "order_id", "product_id", "status", "discount", F.col("total_computed").alias("amount"))
+            .repartition("order_id").distinct())
+
+
 def raw_order_headers(headers: DataFrame) -> DataFrame:
     """Validated headers that may enter the raw population (a date or total may be bad)."""
     return headers.where(F.col("defect").isNull()

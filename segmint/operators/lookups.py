@@ -41,12 +41,12 @@ def lookup_keys(state_region: DataFrame) -> DataFrame:
 
 
 def lookup_conflicts(state_region: DataFrame) -> DataFrame:
-    """Normalised keys shared by several distinct code texts, flagged when regions differ."""
-    return (lookup_keys(state_region)
+    """Normalised keys shared by several distinct lookup rows, flagged when they name different regions."""
+    return (lookup_keys(state_region).distinct()
             .groupBy("state_key")
-            .agg(F.count_distinct("state_code").alias("codes"),
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("state_code").alias("codes"),
                  F.count_distinct("region").alias("regions"))
-            .where(F.col("codes") > 1)
+            .where(F.col("rows") > 1)
             .select("state_key", F.col("codes").cast("long"), F.col("regions").cast("long"),
                     (F.col("regions") > 1).alias("conflict")))
 

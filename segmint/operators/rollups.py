@@ -1,11 +1,10 @@
 """Period rollups of report lines: customers, revenue and orders by segment, region and period.
 
-The four grains (year, quarter, month, week) come from one plan. Lines are
-first folded to one row per order (an order has one date, one customer and
-one segment tag), then to one row per (segment, region, calendar day parts,
-customer), so orders become a plain sum and distinct customers a plain count
-per grain. The folded rows are fanned out to the four grains once, and the
-hot walk-in customer has collapsed long before any shuffle by group.
+The four grains (year, quarter, month, week) come from one plan. It starts
+from one row per (segment, region, calendar parts, customer), so orders become
+a plain sum and distinct customers a plain count per grain. These rows are
+fanned out to the four grains once, and the hot walk-in customer has collapsed
+long before any shuffle by group.
 """
 
 from __future__ import annotations
@@ -28,21 +27,6 @@ REPORT_COLUMNS = ["grain", "sno", "trait_segment", "micro_segment", "region", "y
                   "month", "month_num", "week", "customers", "revenue", "orders", "segment_order"]
 
 
-def customer_periods(report_lines: DataFrame) -> DataFrame:
-    """One row per (segment keys, period parts, customer) with its revenue and order count."""
-    per_order = (report_lines
-                 .groupBy(*SEGMENT_KEYS, *PERIODS, "customer_id", "order_id")
-                 .agg(F.sum("amount").alias("revenue")))
-    return (per_order
-            .groupBy(*SEGMENT_KEYS, *PERIODS, "customer_id")
-            .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")))
-
-
-def all_grains(report_lines: DataFrame, grains=tuple(GRAINS)) -> DataFrame:
-    """Rows of every grain in one frame, with ``grain`` and null for periods a grain lacks."""
-    return grains_from_customer_periods(customer_periods(report_lines), grains)
-
-
 def grains_from_customer_periods(folded: DataFrame, grains=tuple(GRAINS)) -> DataFrame:
     """The rollups of every grain from the (segment, period parts, customer) fold."""
     variants = []
@@ -63,7 +47,7 @@ def grains_from_customer_periods(folded: DataFrame, grains=tuple(GRAINS)) -> Dat
                  F.sum("orders").cast("long").alias("orders")))
 
 
-def single_grain(report_lines: DataFrame, grain: str) -> DataFrame:
+def single_grain(folded: DataFrame, grain: str) -> DataFrame:
     """One grain's rollup with exactly its own columns."""
-    rows = all_grains(report_lines, (grain,))
+    rows = grains_from_customer_periods(folded, (grain,))
     return rows.select(*SEGMENT_KEYS, *GRAINS[grain], "customers", "revenue", "orders")

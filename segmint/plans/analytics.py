@@ -47,7 +47,7 @@ def order_quality_report(spark: SparkSession, source: str) -> DataFrame:
         delivered.select(F.lit("delivered").alias("check_name"), F.col("n").cast("long").alias("row_count")),
         delivered.select(F.lit("repeat").alias("check_name"),
                          (F.col("n") - distinct.scalar()).cast("long").alias("row_count")),
-        merged.agg(F.coalesce(F.sum(F.col("versions") - F.col("top_rows")), F.lit(0)).cast("long").alias("row_count"))
+        merged.agg(F.coalesce(F.sum(F.col("versions") - (F.col("top_rows") == 1).cast("long")), F.lit(0)).cast("long").alias("row_count"))
               .select(F.lit("superseded").alias("check_name"), "row_count"),
     ]
     by_defect = headers.agg(*[F.count_if(F.col("defect") == d).cast("long").alias(d)
@@ -91,7 +91,7 @@ def _customer_regions(r: ProfileRun) -> DataFrame:
 def region_segment_mix(spark: SparkSession, source: str) -> DataFrame:
     """Profiled customers per region and segment, with the share of the region's customers."""
     r = _profile(spark, source)
-    seg = r.labelled.select("customer_id", "trait_segment", "micro_segment")
+    seg = r.segments.select("customer_id", "trait_segment", "micro_segment")
     counts = (seg.join(_customer_regions(r), "customer_id", "left")
               .withColumn("region", F.coalesce("region", F.lit("others")))
               .groupBy("region", "trait_segment", "micro_segment")
@@ -134,7 +134,7 @@ def top_customers_per_segment(spark: SparkSession, source: str) -> DataFrame:
     task: customers are first ranked inside salted sub-groups, and only each
     sub-group's leaders are ranked again per segment.
     """
-    prof = _profile(spark, source).labelled.select("micro_segment", "customer_id", "monetary", "frequency", "recency")
+    prof = _profile(spark, source).segments.select("micro_segment", "customer_id", "monetary", "frequency", "recency")
     order = [F.col("monetary").desc(), F.col("customer_id").asc()]
     salted = prof.withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(TOP_SALT_BUCKETS)))
     local = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("micro_segment", "_salt").orderBy(*order)))
@@ -199,7 +199,7 @@ def approx_product_reach(spark: SparkSession, source: str) -> DataFrame:
 def segment_value_summary(spark: SparkSession, source: str) -> DataFrame:
     """Size and value of each micro segment of the fresh profiles."""
     r = _profile(spark, source)
-    df = r.labelled.select("customer_id", "micro_segment", "recency", "frequency", "monetary") \
+    df = r.segments.select("customer_id", "micro_segment", "recency", "frequency", "monetary") \
         .join(r.value_metrics.select("customer_id", "lifetime_value"), "customer_id")
     return (df.groupBy("micro_segment")
             .agg(F.count(F.lit(1)).cast("long").alias("customers"),
@@ -213,7 +213,7 @@ def segment_migration(spark: SparkSession, source: str) -> DataFrame:
     """Customers moving between the stored micro segment snapshot and the fresh one."""
     r = _profile(spark, source)
     old = r.tables.segment_traits.select("customer_id", F.col("micro_segments").alias("old"), F.lit(True).alias("_o"))
-    new = r.labelled.select("customer_id", F.col("micro_segment").alias("new"), F.lit(True).alias("_n"))
+    new = r.segments.select("customer_id", F.col("micro_segment").alias("new"), F.lit(True).alias("_n"))
     both = old.join(new, "customer_id", "full")
     old_seg = F.when(F.col("_o").isNull(), "absent").otherwise(F.coalesce("old", F.lit("unknown")))
     new_seg = F.when(F.col("_n").isNull(), "absent").otherwise(F.col("new"))

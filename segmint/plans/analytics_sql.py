@@ -29,7 +29,7 @@ FROM raw_orders WHERE customer_id IN (SELECT employee_id FROM employee_detail) G
 ORDER_QUALITY_REPORT_SQL = _with("""
 SELECT 'delivered' AS check_name, CAST(count(*) AS BIGINT) AS row_count FROM order_header
 UNION ALL SELECT 'repeat', CAST((SELECT count(*) FROM order_header) - (SELECT count(*) FROM delivered) AS BIGINT)
-UNION ALL SELECT 'superseded', CAST((SELECT count(*) FROM delivered) - (SELECT count(*) FROM current_rows) AS BIGINT)
+UNION ALL SELECT 'superseded', CAST((SELECT count(*) FROM delivered) - (SELECT count(*) FROM current_rows WHERE top_rows = 1) AS BIGINT)
 UNION ALL SELECT d, CAST((SELECT count(*) FROM headers WHERE defect = d) AS BIGINT)
   FROM (VALUES ('version_conflict'), ('no_customer'), ('no_date'), ('bad_date'), ('bad_total')) v(d)
 UNION ALL SELECT 'unknown_customer', CAST(count(*) AS BIGINT) FROM headers h

@@ -21,7 +21,7 @@ from segmint.operators import customers, quantiles
 from segmint.plans.profiles import RFM, ProfileRun
 from segmint.session import cut_lineage, scratch_path
 from segmint.sources.tables import load_tables
-from segmint.sources.versioned import PublishStore
+from segmint.sources.versioned import NO_VERSION, PublishStore
 
 HISTORY_TABLE = "segment_history"
 HISTORY_COLUMNS = ["as_of", "customer_id", *RFM, "rfm_code", "micro_segment", "trait_segment"]
@@ -99,7 +99,7 @@ def store_history(store: PublishStore, rows: DataFrame, submission_id: str, as_o
     entries = store.write_version(HISTORY_TABLE, rows, ["as_of"])
     kept = {key for _, key, _ in entries}
     gone = store.versions(HISTORY_TABLE).where("latest").select("scope_key").distinct().collect()
-    entries += [(HISTORY_TABLE, r.scope_key, "none") for r in gone if r.scope_key not in kept]
+    entries += [(HISTORY_TABLE, r.scope_key, NO_VERSION) for r in gone if r.scope_key not in kept]
     if entries:
         store.commit(entries, submission_id)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_CONFIG, SegmentationConfig
 from segmint.functions import rules
-from segmint.operators import cleaning, customers, lookups, loyalty, quantiles
+from segmint.operators import cleaning, customers, lookups, loyalty, quantiles, totals
 from segmint.session import cut_lineage, scratch_path, store_folder
 from segmint.sources.tables import Tables, load_tables
 from segmint.sources.versioned import PublishStore
@@ -41,6 +41,11 @@ def _ntz_literal(value):
     return F.lit(None).cast("timestamp_ntz") if value is None else F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _discount_ratio():
+    spend, discount = F.col("monetary").cast("double"), F.col("discount").cast("double")
+    return F.when(F.col("discount") == 0, F.lit(float("inf"))).otherwise(F.lit(100.0) * spend / discount)
+
+
 class ProfileRun:
     """All intermediate populations and results of one profile computation."""
 
@@ -110,24 +115,20 @@ class ProfileRun:
         return cut_lineage(self.build_customer_base())
 
     def build_customer_base(self) -> DataFrame:
-        """The customer-grain frame of :attr:`customer_base`, before it is materialised."""
-        summary = customers.customer_lines_summary(self.profile_lines)
-        base = (summary
-                .join(customers.customer_product_range(self.profile_lines), "customer_id", "left")
-                .join(customers.first_year_sales(self.clean_orders), "customer_id", "left")
-                .join(customers.channel_counts(self.raw_orders, self.config.retail_channel,
-                                               self.config.website_channel), "customer_id", "left"))
-        base = base.select(
-            "customer_id", "last_ts", "first_ts",
-            F.col("frequency").cast("long").alias("frequency"),
-            F.col("monetary").cast("decimal(28,2)").alias("monetary"),
-            F.coalesce(F.col("product_range"), F.lit(0)).cast("long").alias("product_range"),
-            F.col("discount").cast("decimal(28,2)").alias("discount"),
-            *customers.MONTH_COLUMNS, "lines",
-            "first_year", "first_year_sales",
-            F.coalesce("retail", F.lit(0)).cast("long").alias("retail"),
-            F.coalesce("website", F.lit(0)).cast("long").alias("website"))
-        return base
+        """The customer-grain frame of :attr:`customer_base`, before it is materialised.
+
+        Orders are folded per customer first; the customer tables are joined at that grain.
+        """
+        sums = totals.profile_sums(self.headers, self.tables.order_detail, self.config, self.order_filter)
+        return self.profiled_customers(totals.customer_frame(sums))
+
+    def known_customers(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``customer_id`` is a known customer."""
+        return rows.join(self.tables.customer_detail.select("customer_id"), "customer_id", "left_semi")
+
+    def profiled_customers(self, rows: DataFrame) -> DataFrame:
+        """Rows of known customers who are not staff."""
+        return self.known_customers(rows).join(cleaning.staff_ids(self.tables.employee_detail), "customer_id", "left_anti")
 
     @cached_property
     def customer_frame(self) -> DataFrame:
@@ -137,7 +138,7 @@ class ProfileRun:
             "recency", customers.whole_days_between(F.col("last_ts"), latest))
 
     @cached_property
-    def totals(self):
+    def population(self):
         return self.customer_base.agg(F.count(F.lit(1)).alias("customers"),
                                       F.sum("frequency").cast("long").alias("total_orders")).first()
 
@@ -147,18 +148,16 @@ class ProfileRun:
 
     # -- metrics -------------------------------------------------------------------
     def _metric_columns(self) -> dict:
-        n = self.totals["customers"] or 0
-        total_orders = self.totals["total_orders"] or 0
+        n = self.population["customers"] or 0
+        total_orders = self.population["total_orders"] or 0
         rate = (total_orders / n) if n else None
         span = self.span
         m = F.col("monetary").cast("double")
         vpv = m / F.col("frequency").cast("double")
-        disc = F.col("discount").cast("double")
-        ratio = F.when(F.col("discount") == 0, F.lit(float("inf"))).otherwise(F.lit(100.0) * m / disc)
         apv = vpv / F.lit(float(n)) if n else F.lit(None).cast("double")
         acv = apv * F.lit(rate) if rate is not None else F.lit(None).cast("double")
         ltv = acv * F.lit(float(span) / 2.0) if span is not None else F.lit(None).cast("double")
-        return {"value_per_visit": vpv, "discount_ratio": ratio, "purchase_value": apv,
+        return {"value_per_visit": vpv, "discount_ratio": _discount_ratio(), "purchase_value": apv,
                 "customer_value": acv, "lifetime_value": ltv}
 
     @cached_property
@@ -195,23 +194,16 @@ class ProfileRun:
         return lookups.customer_demographics(self.tables.cohort_profile)
 
     @cached_property
-    def labelled(self) -> DataFrame:
-        """Every profile column except the loyalty tier, one row per customer."""
-        demo = self.demographics.select("customer_id", "income", "age_band")
-        share = customers.online_share()
-        scored = self.customer_frame.select(
-            "*", *[c.alias(k) for k, c in self._score_columns().items()],
-            self._metric_columns()["discount_ratio"].alias("discount_ratio"))
-        df = scored.select("*", *self._code_columns()).join(demo, "customer_id", "left")
-        df = df.select(
-            "*",
-            rules.micro_segment().alias("micro_segment"),
+    def behaviour(self) -> DataFrame:
+        """Every label that follows from a customer's own figures; neither quartiles nor demographics are read."""
+        df = self.customer_frame.select(
+            "*", _discount_ratio().alias("discount_ratio"),
             self.growth_pct().alias("growth_pct"),
             rules.spend_band().alias("spend_band"),
             rules.frequency_band().alias("frequency_band"),
             rules.range_band().alias("range_band"),
             rules.recency_band().alias("recency_band"),
-            share.alias("online_share"),
+            customers.online_share().alias("online_share"),
             rules.calendar_affinity(customers.MONTH_COLUMNS).alias("calendar_affinity"))
         df = df.select(
             "*",
@@ -221,8 +213,19 @@ class ProfileRun:
             "*",
             rules.discount_offline().alias("discount_offline"),
             rules.discount_online().alias("discount_online"),
-            rules.trait_segment().alias("trait_segment"),
-            rules.income_band("income").alias("income_band"))
+            rules.trait_segment().alias("trait_segment"))
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        """:attr:`behaviour` with the quartile scores and the micro segment."""
+        scored = self.behaviour.select("*", *[c.alias(k) for k, c in self._score_columns().items()])
+        return scored.select("*", *self._code_columns(), rules.micro_segment().alias("micro_segment"))
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """Every profile column except the loyalty tier, one row per customer."""
+        demo = self.demographics.select("customer_id", "income", "age_band")
+        return self.segments.join(demo, "customer_id", "left").withColumn("income_band", rules.income_band("income"))
 
     # -- loyalty -------------------------------------------------------------------
     @cached_property
@@ -372,7 +375,8 @@ def population_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def first_year_sales(spark: SparkSession, source: str) -> DataFrame:
     """Header totals in each customer's first year of clean orders."""
-    return customers.first_year_sales(run(spark, source).clean_orders)
+    r = run(spark, source)
+    return r.profiled_customers(customers.first_year_sales(cleaning.clean_orders(cleaning.raw_order_headers(r.headers))))
 
 
 def month_crosstab(spark: SparkSession, source: str) -> DataFrame:
@@ -382,7 +386,8 @@ def month_crosstab(spark: SparkSession, source: str) -> DataFrame:
 
 def channel_crosstab(spark: SparkSession, source: str) -> DataFrame:
     """Raw orders per customer in the exact Retail and Website channels."""
-    return customers.channel_counts(run(spark, source).raw_orders)
+    r = run(spark, source)
+    return r.known_customers(customers.channel_counts(cleaning.raw_order_headers(r.headers)))
 
 
 def rfm_quartiles(spark: SparkSession, source: str) -> DataFrame:
@@ -412,60 +417,64 @@ def spend_growth(spark: SparkSession, source: str) -> DataFrame:
     return r.customer_base.select("customer_id", r.growth_pct().alias("growth_pct"))
 
 
-def _labels(spark, source, *cols) -> DataFrame:
-    return run(spark, source).labelled.select("customer_id", *cols)
+def _behaviour(spark, source, *cols) -> DataFrame:
+    return run(spark, source).behaviour.select("customer_id", *cols)
 
 
 def micro_segment(spark: SparkSession, source: str) -> DataFrame:
     """Micro segment of each customer's RFM cell."""
-    return _labels(spark, source, "rfm_code", "micro_segment")
+    return run(spark, source).segments.select("customer_id", "rfm_code", "micro_segment")
 
 
 def spend_band(spark: SparkSession, source: str) -> DataFrame:
     """Spend band of each customer's value per visit."""
-    r = run(spark, source)
-    return (r.labelled.join(r.value_metrics.select("customer_id", "value_per_visit"), "customer_id")
-            .select("customer_id", "value_per_visit", "spend_band"))
+    per_visit = F.col("monetary").cast("double") / F.col("frequency").cast("double")
+    return _behaviour(spark, source, per_visit.alias("value_per_visit"), "spend_band")
 
 
 def frequency_band(spark: SparkSession, source: str) -> DataFrame:
     """One-off, occasional or regular buyers."""
-    return _labels(spark, source, "frequency", "frequency_band")
+    return _behaviour(spark, source, "frequency", "frequency_band")
 
 
 def range_band(spark: SparkSession, source: str) -> DataFrame:
     """Band of the number of distinct products bought."""
-    return _labels(spark, source, "product_range", "range_band")
+    return _behaviour(spark, source, "product_range", "range_band")
 
 
 def recency_band(spark: SparkSession, source: str) -> DataFrame:
     """Active, dormant or lost."""
-    return _labels(spark, source, "recency", "recency_band")
+    return _behaviour(spark, source, "recency", "recency_band")
 
 
 def channel_band(spark: SparkSession, source: str) -> DataFrame:
     """Offline or online habit from the online share."""
-    return _labels(spark, source, "online_share", "channel_band")
+    return _behaviour(spark, source, "online_share", "channel_band")
 
 
 def calendar_affinity(spark: SparkSession, source: str) -> DataFrame:
     """The month holding most of a customer's lines, if any holds more than half."""
-    return _labels(spark, source, "calendar_affinity")
+    return _behaviour(spark, source, "calendar_affinity")
 
 
 def growth_band(spark: SparkSession, source: str) -> DataFrame:
     """Stagnant, growing, declining or single-transaction growth."""
-    return _labels(spark, source, "growth_pct", "growth_band")
+    return _behaviour(spark, source, "growth_pct", "growth_band")
 
 
 def discount_habits(spark: SparkSession, source: str) -> DataFrame:
     """Discount habit of mainly offline and mainly online customers."""
-    return _labels(spark, source, "discount_offline", "discount_online")
+    return _behaviour(spark, source, "discount_offline", "discount_online")
 
 
 def trait_segment(spark: SparkSession, source: str) -> DataFrame:
     """Behavioural trait segment from the frequency, spend and range bands."""
-    return _labels(spark, source, "trait_segment")
+    return _behaviour(spark, source, "trait_segment")
+
+
+def _with_demographics(spark, source, *cols) -> DataFrame:
+    r = run(spark, source)
+    return r.customer_base.join(r.demographics, "customer_id", "left").select("customer_id", *cols)
 
 
 def customer_demographics(spark: SparkSession, source: str) -> DataFrame:
@@ -475,12 +484,12 @@ def customer_demographics(spark: SparkSession, source: str) -> DataFrame:
 
 def income_band(spark: SparkSession, source: str) -> DataFrame:
     """Income and income band of every profiled customer."""
-    return _labels(spark, source, "income", "income_band")
+    return _with_demographics(spark, source, "income", rules.income_band("income").alias("income_band"))
 
 
 def age_band(spark: SparkSession, source: str) -> DataFrame:
     """Recoded age band of every profiled customer."""
-    return _labels(spark, source, "age_band")
+    return _with_demographics(spark, source, "age_band")
 
 
 def segment_order(spark: SparkSession, source: str) -> DataFrame:

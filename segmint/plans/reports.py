@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from segmint.config import DEFAULT_CONFIG, SegmentationConfig
 from segmint.functions import rules
 from segmint.functions.scalars import calendar_columns, normalize_state
-from segmint.operators import lookups, rollups
+from segmint.operators import cleaning, lookups, rollups, totals
 from segmint.operators.numbering import number_within_groups
 from segmint.plans.profiles import ProfileRun
 from segmint.sources.tables import Tables, load_tables
@@ -80,13 +80,28 @@ class ReportRun:
                 .join(self.report_orders, "order_id", "inner")
                 .select(*REPORT_LINE_COLUMNS))
 
+    @cached_property
+    def customer_periods(self) -> DataFrame:
+        """Revenue and orders per segment, region, customer and calendar week, folded before customers are joined."""
+        return self.tagged(totals.period_sums(self.profile.headers, self.tables.order_detail, self.config))
+
+    def tagged(self, sums: DataFrame) -> DataFrame:
+        """Period sums of known customers with segments, without staff, and their region."""
+        t = self.tables
+        return (sums.join(cleaning.staff_ids(t.employee_detail), "customer_id", "left_anti")
+                .join(t.customer_detail.select("customer_id", state_key().alias("state_key")), "customer_id")
+                .join(self.segments, "customer_id")
+                .join(self.regions, "state_key", "left")
+                .select(*rollups.SEGMENT_KEYS[:2], F.coalesce("region", F.lit("others")).alias("region"),
+                        *totals.PERIOD_KEYS, *totals.PERIOD_SUMS))
+
     def rollup(self, grain: str) -> DataFrame:
-        return rollups.single_grain(self.report_lines, grain)
+        return rollups.single_grain(self.customer_periods, grain)
 
     @cached_property
     def period_report(self) -> DataFrame:
         """All four grains, numbered within each grain and given the segment display rank."""
-        return numbered_report(rollups.all_grains(self.report_lines))
+        return numbered_report(rollups.grains_from_customer_periods(self.customer_periods))
 
 
 def numbered_report(rows: DataFrame) -> DataFrame:
@@ -103,7 +118,7 @@ def run(spark: SparkSession, source: str, segments: DataFrame | None = None) ->
 
 def fresh_profile_segments(profile: ProfileRun) -> DataFrame:
     """Trait and micro segment of freshly built profiles (no loyalty fit needed)."""
-    return profile.labelled.select("customer_id", "trait_segment", "micro_segment")
+    return profile.segments.select("customer_id", "trait_segment", "micro_segment")
 
 
 # ---------------------------------------------------------------------------------------

@@ -93,9 +93,9 @@ FROM keyed k LEFT JOIN region_keys r USING (state_key)
 LOOKUP_CONFLICTS_SQL = r"""
 SELECT state_key, CAST(count(DISTINCT state_code) AS BIGINT) AS codes,
   CAST(count(DISTINCT region) AS BIGINT) AS regions, count(DISTINCT region) > 1 AS conflict
-FROM (SELECT regexp_replace(lower(trim(state_code)), '[^\p{L}\p{N}_]', '', 'g') AS state_key, state_code, region
+FROM (SELECT DISTINCT regexp_replace(lower(trim(state_code)), '[^\p{L}\p{N}_]', '', 'g') AS state_key, state_code, region
       FROM state_region WHERE state_code IS NOT NULL)
-GROUP BY state_key HAVING count(DISTINCT state_code) > 1
+GROUP BY state_key HAVING count(*) > 1
 """
 
 CALENDAR_PARTS_SQL = "WITH " + ORDER_POPULATIONS_CTES + """

@@ -1,6 +1,6 @@
 """Input tables: declared schemas and a loader that rejects differing files.
 
-The jobs read seven retail extracts. Each has a fixed schema; a file whose
+Each input has a fixed schema; a file whose
 column names or types differ is rejected before any work starts, because a
 silently re-typed money or key column would corrupt every downstream figure.
 """
@@ -65,6 +65,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("active", T.StringType()),
         T.StructField("created_at", T.TimestampType()),
     ]),
+    "recency_list_history": T.StructType([
+        T.StructField("project_id", T.StringType()),
+        T.StructField("widget_id", T.StringType()),
+        T.StructField("sno", T.LongType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("recency", T.IntegerType()),
+        T.StructField("frequency", T.LongType()),
+        T.StructField("monetary", MONEY),
+        T.StructField("recency_band", T.StringType()),
+        T.StructField("active", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]),
 }
 
 

@@ -43,6 +43,9 @@ SUBMISSION_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
 ])
 
+#: In a commit, the version of a scope that holds no rows from then on.
+NO_VERSION = "none"
+
 
 def scope_key_of(values) -> str:
     """Stable folder-safe key of a scope's values."""
@@ -144,6 +147,19 @@ class PublishStore:
             versions = versions.where(F.col("submission_id") == submission_id)
         return data.join(versions.drop("submission_id"), ["scope_key", "version"])
 
+    def written(self, entries: list[tuple[str, str, str]]) -> DataFrame | None:
+        """The rows that one call of :meth:`write_version` wrote, committed or not."""
+        return self._read(self._path(entries[0][0], f"version={entries[0][2]}")) if entries else None
+
+    def appended(self, table: str, scope_keys: set[str]) -> DataFrame | None:
+        """The rows of all committed versions of some scopes, for tables that only grow; other scopes are not read."""
+        data = self._read(self._path(table))
+        if data is None:
+            return None
+        committed = self.commits().where(F.col("table_name") == table).select("scope_key", "version").distinct()
+        return (data.where(F.col("scope_key").isin(*scope_keys))
+                .join(committed, ["scope_key", "version"], "left_semi").drop("scope_key", "version"))
+
     def current(self, table: str) -> DataFrame | None:
         """The latest committed version of every scope of ``table``."""
         rows = self._committed(table)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("customer_detail", "order_header", "order_detail", "employee_detail", "cohort_profile",
-          "state_region", "segment_traits", "segment_list_history")
+          "state_region", "segment_traits", "segment_list_history", "recency_list_history")
 
 
 def data_root() -> str:

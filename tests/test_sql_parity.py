@@ -143,8 +143,8 @@ def test_analytics_matches_sql(spark, name, scale):
 
 
 def test_repeated_code_with_two_regions(spark):
-    # The same code text twice is one code: the listing skips it, the lookup still refuses it.
+    # The same code text twice, with different regions: the listing names the conflict and the lookup refuses it.
     rows = {r.state_key: r for r in reports.lookup_conflicts(spark, scale_dir("odd")).collect()}
-    assert "fq" not in rows
+    assert (rows["fq"].codes, rows["fq"].conflict) == (1, True)
     with pytest.raises(KeyConflict):
         reports.region_lookup(spark, scale_dir("odd")).collect()
