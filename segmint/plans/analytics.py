@@ -30,40 +30,39 @@ def _profile(spark, source) -> ProfileRun:
     return ProfileRun(load_tables(spark, source))
 
 
-def _count_row(name: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-        F.lit(name).alias("check_name"), "row_count")
-
-
 def order_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Order header rows by defect and fate; all eleven checks, zero when none."""
-    r = _profile(spark, source)
-    oh = r.tables.order_header
-    merged = cleaning.merge_order_versions(oh)
-    headers = r.headers
-    delivered = oh.agg(F.count(F.lit(1)).alias("n"))
-    distinct = oh.distinct().agg(F.count(F.lit(1)).alias("n"))
-    parts = [
-        delivered.select(F.lit("delivered").alias("check_name"), F.col("n").cast("long").alias("row_count")),
-        delivered.select(F.lit("repeat").alias("check_name"),
-                         (F.col("n") - distinct.scalar()).cast("long").alias("row_count")),
-        merged.agg(F.coalesce(F.sum(F.col("versions") - (F.col("top_rows") == 1).cast("long")), F.lit(0)).cast("long").alias("row_count"))
-              .select(F.lit("superseded").alias("check_name"), "row_count"),
-    ]
-    by_defect = headers.agg(*[F.count_if(F.col("defect") == d).cast("long").alias(d)
-                              for d in cleaning.HEADER_DEFECTS])
-    parts.append(by_defect.select(F.explode(F.array(*[
-        F.struct(F.lit(d).alias("check_name"), F.col(d).alias("row_count")) for d in cleaning.HEADER_DEFECTS
-    ])).alias("c")).select("c.check_name", "c.row_count"))
-    good = headers.where(F.col("defect").isNull())
-    unknown = good.join(r.tables.customer_detail.select("customer_id"), "customer_id", "left_anti")
-    parts.append(_count_row("unknown_customer", unknown))
-    parts.append(_count_row("staff", cleaning.staff_orders(r.raw_orders, r.tables.employee_detail)))
-    parts.append(_count_row("clean", r.clean_orders))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Order header rows by defect and fate; all eleven checks, zero when none.
+
+    Header rows are folded to one row per order and then to counts per customer id, so that
+    the customer and staff tables meet one row per customer.
+    """
+    t = load_tables(spark, source)
+    header = t.order_header
+    merged = cleaning.merge_order_versions(header)
+    delivered = header.agg(F.count(F.lit(1)).alias("delivered"))
+    folded = merged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for n, c in (
+        ("distinct", F.col("versions")), ("current", (F.col("top_rows") == 1).cast("long")))])
+    raw = F.col("defect").isNull() | F.col("defect").isin("no_date", "bad_date", "bad_total")
+    per_customer = cleaning.validate_headers(header).groupBy("customer_id").agg(
+        *[F.count_if(F.col("defect") == d).alias(d) for d in cleaning.HEADER_DEFECTS],
+        F.count_if(F.col("defect").isNull()).alias("good"), F.count_if(raw).alias("raw"))
+    known = t.customer_detail.select("customer_id", F.lit(True).alias("known"))
+    staff = cleaning.staff_ids(t.employee_detail).withColumn("is_staff", F.lit(True))
+    # Ids that are null match neither table; a null id only comes with a defect.
+    fates = per_customer.join(known, "customer_id", "left").join(staff, "customer_id", "left")
+    known, staff = F.col("known").isNotNull(), F.col("is_staff").isNotNull()
+    counts = fates.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for n, c in (
+        *[(d, F.col(d)) for d in cleaning.HEADER_DEFECTS],
+        ("unknown_customer", F.when(~known, F.col("good"))),
+        ("staff", F.when(known & staff, F.col("raw"))),
+        ("clean", F.when(known & ~staff, F.col("good"))))])
+    total = lambda frame, name: frame.select(name).scalar()
+    report = counts.select(
+        total(delivered, "delivered").alias("delivered"),
+        (total(delivered, "delivered") - total(folded, "distinct")).alias("repeat"),
+        (total(folded, "distinct") - total(folded, "current")).alias("superseded"), *counts.columns)
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("row_count")) for c in report.columns])
+    return report.select(F.explode(checks).alias("c")).select("c.*")
 
 
 def orphan_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,69 +258,44 @@ def run(spark: SparkSession, source: str, config: SegmentationConfig = DEFAULT_C
 # Query results over a source folder
 # ---------------------------------------------------------------------------------------
 
-def _write_tables(spark: SparkSession, store_root: str | None, tables: dict, submission: str):
-    """Write each frame as a new version of its table and switch them all with one commit."""
+def _split_by_fate(spark: SparkSession, store_root: str | None, table: str, rows: DataFrame, good) -> tuple[DataFrame, DataFrame]:
+    """Write good rows and quarantined ones side by side in one pass; both as read back."""
     store = PublishStore(spark, store_root or scratch_path(spark, "loads"))
-    entries = []
-    for name, df in tables.items():
-        entries += store.write_version(name, df, [], ())
-    store.commit(entries, submission)
-    return store, entries
-
-
-def _read_back(written, names, schema) -> DataFrame:
-    """The just-committed versions of ``names`` read straight from their folders."""
-    store, entries = written
-    out = None
-    for table, key, version in entries:
-        if table not in names:
-            continue
-        try:
-            cur = store.spark.read.schema(schema).parquet(store.version_path(table, key, version))
-        except AnalysisException:
-            continue
-        out = cur if out is None else out.unionByName(cur)
-    return out if out is not None else store.spark.createDataFrame([], schema)
+    entries = store.write_version(table, rows.withColumn("fate", F.when(good, "valid").otherwise("quarantine")), ["fate"])
+    store.commit(entries, f"load-{table}")
+    back = store.written(entries)
+    back = spark.createDataFrame([], rows.schema).withColumn("fate", F.lit("")) if back is None else back
+    return tuple(back.where(F.col("fate") == fate).select(*rows.columns) for fate in ("valid", "quarantine"))
 
 
 def upsert_orders(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
     """One current row per order: latest delivered version, version conflicts left out.
 
-    Writes the merged orders table and the version-conflict quarantine, then
+    Writes the merged orders with the version conflicts in quarantine, then
     returns the merged table as read back.
     """
-    header = load_tables(spark, source).order_header
-    merged = cleaning.upsert_orders(header)
-    written = _write_tables(spark, store_root, {"merged_orders": merged,
-                                                "quarantine_version_conflicts": cleaning.version_conflicts(header)},
-                            "upsert-orders")
-    return _read_back(written, ["merged_orders"], merged.schema)
+    merged = cleaning.merge_order_versions(load_tables(spark, source).order_header)
+    valid, _ = _split_by_fate(spark, store_root, "merged_orders", merged, F.col("top_rows") == 1)
+    return valid.select("order_id", *cleaning.HEADER_VALUE_COLUMNS, "loaded_at", "versions")
 
 
 def load_order_headers(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
     """Validated headers: parsed order time and the first defect of each order.
 
-    Good rows are written as the valid orders table and the others to a
-    quarantine with their defect; both are returned as read back.
+    Good rows are stored as valid orders and the others in quarantine with
+    their defect; both are returned as read back.
     """
-    headers = run(spark, source).headers
-    good = headers.where(F.col("defect").isNull())
-    bad = headers.where(F.col("defect").isNotNull())
-    written = _write_tables(spark, store_root, {"valid_orders": good, "quarantine_orders": bad}, "load-headers")
-    return _read_back(written, ["valid_orders", "quarantine_orders"], headers.schema)
+    valid, quarantine = _split_by_fate(spark, store_root, "orders", run(spark, source).headers, F.col("defect").isNull())
+    return valid.unionByName(quarantine)
 
 
 def load_order_lines(spark: SparkSession, source: str, store_root: str | None = None) -> DataFrame:
     """Validated distinct lines with the defect that keeps them out of profiles or reports.
 
-    Valid lines are written as a table and the others to a quarantine; both
-    are returned as read back.
+    Valid lines and quarantined ones are stored apart and returned as read back.
     """
-    lines = run(spark, source).lines
-    good = lines.where(F.col("defect").isNull())
-    bad = lines.where(F.col("defect").isNotNull())
-    written = _write_tables(spark, store_root, {"valid_lines": good, "quarantine_lines": bad}, "load-lines")
-    return _read_back(written, ["valid_lines", "quarantine_lines"], lines.schema)
+    valid, quarantine = _split_by_fate(spark, store_root, "lines", run(spark, source).lines, F.col("defect").isNull())
+    return valid.unionByName(quarantine)
 
 
 def customer_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -363,12 +337,12 @@ def customer_rfm(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_range_discount(spark: SparkSession, source: str) -> DataFrame:
     """Distinct products and total discount per customer."""
-    return run(spark, source).customer_base.select("customer_id", "product_range", "discount")
+    return run(spark, source).build_customer_base().select("customer_id", "product_range", "discount")
 
 
 def population_totals(spark: SparkSession, source: str) -> DataFrame:
     """Customers, total orders and orders per customer."""
-    base = run(spark, source).customer_base
+    base = run(spark, source).build_customer_base()
     return (base.agg(F.count(F.lit(1)).alias("customers"), F.sum("frequency").cast("long").alias("total_orders"))
             .withColumn("rate", F.try_divide(F.col("total_orders").cast("double"), F.col("customers").cast("double"))))
 
@@ -381,7 +355,7 @@ def first_year_sales(spark: SparkSession, source: str) -> DataFrame:
 
 def month_crosstab(spark: SparkSession, source: str) -> DataFrame:
     """Profile lines per customer and month of year, with the customer's line total."""
-    return run(spark, source).customer_base.select("customer_id", *customers.MONTH_COLUMNS, "lines")
+    return run(spark, source).build_customer_base().select("customer_id", *customers.MONTH_COLUMNS, "lines")
 
 
 def channel_crosstab(spark: SparkSession, source: str) -> DataFrame:
@@ -408,7 +382,7 @@ def customer_value_metrics(spark: SparkSession, source: str) -> DataFrame:
 
 def online_share(spark: SparkSession, source: str) -> DataFrame:
     """Website share of a customer's Retail and Website raw orders."""
-    return run(spark, source).customer_base.select("customer_id", customers.online_share().alias("online_share"))
+    return run(spark, source).build_customer_base().select("customer_id", customers.online_share().alias("online_share"))
 
 
 def spend_growth(spark: SparkSession, source: str) -> DataFrame:
@@ -524,6 +498,7 @@ def customer_profiles(spark: SparkSession, source: str, store_root: str | None =
     The new table becomes visible with one commit, replacing the previous
     version whole; readers never see a mix of the two.
     """
-    profiles = run(spark, source).profiles
-    written = _write_tables(spark, store_root or store_folder(spark), {"customer_profiles": profiles}, "profiles")
-    return _read_back(written, ["customer_profiles"], profiles.schema)
+    store = PublishStore(spark, store_root or store_folder(spark))
+    entries = store.write_version("customer_profiles", run(spark, source).profiles, [], ())
+    store.commit(entries, f"profiles-{entries[0][2]}")
+    return store.written(entries).select(*PROFILE_COLUMNS)

@@ -56,3 +56,15 @@ def test_profiles_independent_of_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(again, want, cols)
+
+
+@pytest.mark.parametrize("build", [lambda s, p: profiles.run(s, p).build_customer_base(), reports.rollup_week,
+                                   profiles.first_year_sales, profiles.channel_crosstab])
+def test_orders_are_folded_before_customers_are_joined(spark, build):
+    """No join on the customer id lies below the aggregates over orders."""
+    plan = build(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    folds = [k for k, line in enumerate(plan) if "Aggregate [" in line and "customer_id" in line.split("]")[0]]
+    joins = [k for k, line in enumerate(plan) if "Join " in line and "customer_id" in line]
+    assert joins and folds and max(joins) < max(folds)
+    depth = lambda k: len(plan[k]) - len(plan[k].lstrip(" :+-"))
+    assert max(map(depth, joins)) < max(map(depth, folds))
