@@ -90,8 +90,8 @@ def fit_centres(z: DataFrame, k: int = C.DEFAULT_CONFIG.clusters, seed: int = C.
                 max_iter: int = C.DEFAULT_CONFIG.max_iter) -> list:
     """Fit k-means on the z columns and return ``[(centre, members), ...]`` of non-empty clusters.
 
-    Centres are refined until they stay where they are, so each is the mean of its
-    members. Without rows there are no clusters.
+    Centres are refined until every customer stays in its cluster, so each centre is the
+    mean of its members. Without rows there are no clusters.
     """
     if z.isEmpty():
         return []
@@ -103,12 +103,10 @@ def fit_centres(z: DataFrame, k: int = C.DEFAULT_CONFIG.clusters, seed: int = C.
     while True:
         means = _member_means(z, centres)
         new = [m for _, m, _ in means]
-        members = [n for _, _, n in means]
-        moved = len(new) != len(centres) or any(
-            abs(a - b) > 1e-12 for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
+        settled = len(new) == len(centres) and z.where(nearest(centres) != nearest(new)).isEmpty()
         centres = new
-        if not moved:
-            return list(zip(centres, members))
+        if settled:
+            return [(m, n) for _, m, n in means]
 
 
 def name_centres(fitted: list) -> tuple:

@@ -2,7 +2,8 @@
 
 * ``repeat_purchase_intervals`` - days between a customer's consecutive orders, per trait segment;
 * ``next_year_buyers`` - the probability that a customer buys in a year, learnt from the year before;
-* ``churn_watchlist`` - customers whose recency band fell from one published list to the next.
+* ``churn_watchlist`` - customers whose recency band fell from one published list to the next;
+* ``published_list_outcomes`` - what the customers on each published list bought while it was current.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.functions.scalars import whole_days_between
+from segmint.functions.scalars import ntz_epoch_seconds, whole_days_between
 from segmint.operators import cleaning
 from segmint.plans.profiles import ProfileRun
 from segmint.session import cut_lineage, scratch_path
@@ -154,3 +155,29 @@ def churn_watchlist(spark: SparkSession, source: str) -> DataFrame:
         *SCOPE, F.col("created_at").alias("previous_at"), "customer_id")
     return fallen.join(active, [*SCOPE, "previous_at", "customer_id"]).select(
         *SCOPE, "previous_at", F.col("created_at").alias("published_at"), "customer_id", *LISTED)
+
+
+def published_list_outcomes(spark: SparkSession, source: str) -> DataFrame:
+    """Buyers, orders and revenue of each published version and recency band, until the next version took its place.
+
+    Orders are joined on the exact customer id and count in the one version of a scope that was current at
+    their time, so each counts at most once per scope.
+    """
+    tables = load_tables(spark, source)
+    history, run = tables.recency_list_history, ProfileRun(tables)
+    following = Window.partitionBy(*SCOPE).orderBy("created_at")
+    versions = list_versions(history).withColumn("replaced_at", F.lead("created_at").over(following)).drop("previous_at")
+    listed = clear_entries(history).join(versions, [*SCOPE, "created_at"]).select(
+        *SCOPE, "created_at", "replaced_at", "customer_id", "recency_band")
+    orders = _clean_headers(run).select("customer_id", "total", F.timestamp_seconds(ntz_epoch_seconds("order_ts")).alias("at"))
+    customers = run.profiled_customers(listed.select("customer_id").distinct())
+    current = (F.col("at") >= F.col("created_at")) & (F.col("replaced_at").isNull() | (F.col("at") < F.col("replaced_at")))
+    entry = [*SCOPE, "created_at", "customer_id"]
+    bought = (listed.join(customers, "customer_id", "left_semi").join(orders, "customer_id").where(current)
+              .groupBy(*entry).agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")))
+    return (listed.join(bought, entry, "left")
+            .groupBy(*SCOPE, F.col("created_at").alias("published_at"), "replaced_at", "recency_band")
+            .agg(F.count(F.lit(1)).alias("listed"), F.count("orders").alias("buyers"),
+                 F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("orders"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+            .withColumn("buyer_share", F.col("buyers").cast("double") / F.col("listed")))

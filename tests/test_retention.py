@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmint.plans import profiles, retention
-from segmint.plans.retention_sql import CHURN_WATCHLIST_SQL, REPEAT_PURCHASE_INTERVALS_SQL
+from segmint.plans.retention_sql import CHURN_WATCHLIST_SQL, PUBLISHED_LIST_OUTCOMES_SQL, REPEAT_PURCHASE_INTERVALS_SQL
 from segmint.sources.tables import load_tables
 from tests.conftest import assert_same_rows, duck_for, scale_dir
 
-CASES = [(retention.repeat_purchase_intervals, REPEAT_PURCHASE_INTERVALS_SQL), (retention.churn_watchlist, CHURN_WATCHLIST_SQL)]
+CASES = [(retention.repeat_purchase_intervals, REPEAT_PURCHASE_INTERVALS_SQL), (retention.churn_watchlist, CHURN_WATCHLIST_SQL),
+         (retention.published_list_outcomes, PUBLISHED_LIST_OUTCOMES_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
