@@ -40,6 +40,7 @@ class BytePairEncoder:
         self.entries = {rank: entry for entry, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT).findall
         whole = {entry for entry, rank in self.ranks.items() if self.merged(entry) == [rank]}
+        self.reach = max(map(len, whole))
         self.automaton = ahocorasick.Automaton()
         for entry in whole:
             self.automaton.add_word(entry.decode("latin-1"), self.ranks[entry])
@@ -77,10 +78,14 @@ class BytePairEncoder:
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        text, matches = piece.decode("latin-1"), self.automaton.iter_long
+        text = piece.decode("latin-1")
+
+        def longest(at: int) -> int:  # looks no further than an entry can reach
+            return next(self.automaton.iter_long(text[at:at + self.reach]))[1]
+
         entries, shorter, compatible = self.entries, self.shorter, self.compatible
         tokens: list[int] = []
-        dead, at, rank = bytearray(len(piece) + 1), 0, next(matches(text))[1]
+        dead, at, rank = bytearray(len(piece) + 1), 0, longest(0)
         while True:
             while rank is not None and (dead[at + len(entries[rank])] or tokens and not compatible(tokens[-1], rank)):
                 rank = shorter[rank]
@@ -94,7 +99,7 @@ class BytePairEncoder:
                 at += len(entries[rank])
                 if at == len(piece):
                     return tokens
-                rank = next(matches(text, at))[1]
+                rank = longest(at)
 
     def _encode_chunk(self, chunk: str) -> bytes:
         known, found = self.pieces, []

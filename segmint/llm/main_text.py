@@ -28,6 +28,8 @@ HIDDEN = set("script style template noscript svg math iframe object canvas audio
 HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = set("nav footer aside form menu dialog".split())
+#: Elements around whole pages and articles; class names on them describe the layout, not their contents.
+WHOLE = {"html", "body", "article", "main"}
 #: Words of class, id and role attributes that name boilerplate.
 HINTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
                    r"footer|legal|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|search|share|"
@@ -73,7 +75,7 @@ class _Blocks(HTMLParser):
             named = dict(attrs)
             words = " ".join(filter(None, (named.get("class"), named.get("id"), named.get("role"))))
             self.open.append((tag, hidden or tag in HIDDEN, article or tag in ("article", "main") or "main" in words.split(),
-                              boilerplate or tag in BOILERPLATE or tag == "header" and not article or bool(HINTS.search(words)),
+                              boilerplate or tag in BOILERPLATE or tag == "header" and not article or tag not in WHOLE and bool(HINTS.search(words)),
                               named.get("data-main", label)))
 
     def handle_startendtag(self, tag, attrs):

@@ -30,6 +30,11 @@ PATTERNS = {
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: Patterns whose first part is a run: all but the first place of a run are passed over, so long runs take linear time.
+_WHOLE_RUNS = {
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+}
 #: Groups of digits and number signs between spaces; neighbours are proposed together.
 _NUMBERS = re.compile(r"(?<![^\s(\[\"',:;=])[+(]?[0-9][().0-9+-]*(?: [+(]?[0-9][().0-9+-]*)*")
 _WORDS = {"card": re.compile(r"card|visa|credit|cc", re.I), "phone": re.compile(r"phone|tel|call|mobile|fax", re.I),
@@ -62,15 +67,26 @@ def _valid(kind: str, found: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     n = sum(c.isdigit() for c in found)
     return 10 <= n <= 15 if kind == "phone" else 14 <= n <= 19 and luhn(re.sub("[^0-9]", "", found))
 
 
+def _matches(kind: str, text: str):
+    """Leftmost non-overlapping matches of a plain pattern; one may begin within a run, where the last one ended."""
+    if kind not in _WHOLE_RUNS:
+        yield from PATTERNS[kind].finditer(text)
+        return
+    found = _WHOLE_RUNS[kind].search(text)
+    while found:
+        yield found
+        found = PATTERNS[kind].match(text, found.end()) or _WHOLE_RUNS[kind].search(text, found.end())
+
+
 def plain_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the plain patterns' valid matches, sorted."""
     return sorted((m.start(), k, m.end()) for k, kind in enumerate(KINDS)
-                  if kind != "email" or "@" in text for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0]))
+                  if kind != "email" or "@" in text for m in _matches(kind, text) if _valid(kind, m[0]))
 
 
 def proposals(text: str) -> list[tuple[int, int, int]]:

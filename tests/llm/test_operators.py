@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -268,3 +269,29 @@ def test_neighbours_against_all_products(spark):
         wanted = [v for v in np.lexsort((np.arange(900), -np.round(products, 9))) if v != k][:10]
         found += len(set(wanted) & {v for _, v, _ in best})
     assert found >= 0.9 * 10 * len(got)
+
+
+@pytest.mark.parametrize("outer, article", [("has-sidebar", ""), ("no-sidebar", "share-story"), ("nav-closed", "ads-free"), ("", "")])
+def test_class_names_around_an_article_never_empty_it(outer, article):
+    line = "The harbour was quiet that morning and nobody spoke of what had happened the night before, not even the old pilot."
+    html = (f"<html class='{outer}'><body class='{outer}'><nav><a>Home</a></nav><article class='{article}'><p>{line}<p>{line}</article>"
+            f"<div class='sidebar'><p>{line}</div></body></html>")
+    assert main_text.main_text(html, main_text.block_classifier()) == f"{line}\n{line}"
+
+
+def test_plain_spans_equal_each_pattern_alone():
+    rng = random.Random(4)
+    for _ in range(20_000):  # made-up text of the characters that addresses and numbers share
+        text = "".join(rng.choice("a1@._-+ 2.3%é0,") for _ in range(rng.randint(1, 25)))
+        assert personal_data.plain_spans(text) == sorted(
+            (m.start(), k, m.end()) for k, kind in enumerate(personal_data.KINDS)
+            for m in personal_data.PATTERNS[kind].finditer(text) if personal_data._valid(kind, m[0]))
+
+
+def test_very_long_words_take_linear_time():
+    began = time.process_time()
+    for word in ("7" * 1_000_000, "a" * 1_000_000 + " x@example.org", "1." * 500_000):
+        personal_data.plain_spans(word), personal_data.proposals(word), personal_data.mail_proposals(word)
+    encoder = bpe.BytePairEncoder(bpe.read_ranks())
+    assert encoder.encode("ab" * 500_000)
+    assert time.process_time() - began < 60
