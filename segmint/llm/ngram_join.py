@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segmint.llm.common import (mix, planes, sized_broadcast, slices_for, stored, table, text_chunks, unplaned,
+from segmint.llm.common import (mix, planes, slices_for, stored, table, text_chunks, unplaned,
                                 window_fingerprints, word_fingerprints)
 from segmint.llm.components import connected_components
 
 #: Blocks beyond the largest number of differing n-grams: so many, and one for every SPARE_SHARE
 #: differing n-grams. Linked rows agree on at least as many.
-SPARE_BLOCKS, SPARE_SHARE = 3, 8
+SPARE_BLOCKS, SPARE_SHARE = 3, 2
 #: Column blocks over which overlap counts are accumulated.
 COUNT_BLOCKS = 4
 #: Block fingerprints gathered before a batch is packed.
@@ -251,7 +251,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent:
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(
         sets.select("node", "set_id", "n_shingles"), "node")
     wanted = stored(wanted, "wanted")
-    texts = docs.join(sized_broadcast(wanted), docs["doc_id"] == wanted["node"]).select("node", "set_id", "text")
+    texts = docs.join(wanted, docs["doc_id"] == wanted["node"]).select("node", "set_id", "text")
     matrix = stored(texts.mapInArrow(_column_blocks(n), "node long, block int, columns array<long>"), "incidence")
     left = matrix.select(F.col("node").alias("a"), "block", F.col("columns").alias("left"))
     right = matrix.select(F.col("node").alias("b"), "block", F.col("columns").alias("right"))
@@ -284,7 +284,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     shared = rows.where("key is not null").select("key", "set_id", "held")
     agreed = shared.groupBy("set_id").agg(F.sum("held").alias("agreed"))
     # Sketches stay in this table, one row a set, as sets share many blocks.
-    ranked = sized_broadcast(stored(agreed.join(sets.drop("wide"), "set_id"), "ranked"))
+    ranked = stored(agreed.join(sets.drop("wide"), "set_id"), "ranked")
     odd = F.pmod("key", F.lit(2))
     common_first = Window.partitionBy("set_id", odd).orderBy(F.desc("held"), "key")
     members = stored(shared.withColumn("place", F.row_number().over(common_first)).join(ranked, "set_id")
@@ -301,7 +301,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     components = stored(connected_components(links), "components")
 
     # Of two rows in a block, one is the hub: such pairs have been tried.
-    placed = members.where("held > 2").join(sized_broadcast(components), "node", "left").select(
+    placed = members.where("held > 2").join(components, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(mixed.select("key"), "key"), "placed").join(ranked, "node")
