@@ -71,23 +71,20 @@ def profile_sums(headers: DataFrame, order_detail: DataFrame, config: Segmentati
 
 def customer_frame(sums: DataFrame) -> DataFrame:
     """The customer-grain profile inputs from profile sums; customers without profile lines drop out."""
-    visit, month = F.col("order_ts").isNotNull(), F.month("order_ts")
+    visit = F.col("order_ts").isNotNull()
     of_visits = lambda c: F.sum(F.when(visit, F.col(c)))
-    wide = sums.groupBy("customer_id").agg(
+    wide = sums.withColumn("month", F.month("order_ts")).groupBy("customer_id").agg(
         F.max("order_ts").alias("last_ts"), F.min("order_ts").alias("first_ts"),
         of_visits("orders").cast("long").alias("frequency"),
         of_visits("amount").cast("decimal(28,2)").alias("monetary"),
         F.count("product_id").alias("product_range"),
         of_visits("discount").cast("decimal(28,2)").alias("discount"),
-        *[F.coalesce(F.sum(F.when(month == i, F.col("lines"))), F.lit(0)).cast("long").alias(c)
+        *[F.coalesce(F.sum(F.when(F.col("month") == i, F.col("lines"))), F.lit(0)).cast("long").alias(c)
           for i, c in enumerate(MONTH_COLUMNS, start=1)],
         of_visits("lines").cast("long").alias("lines"),
-        F.min(F.when(F.col("year").isNotNull(), F.struct("year", "amount"))).alias("first"),
+        F.min("year").alias("first_year"), F.min_by("amount", "year").cast("decimal(28,2)").alias("first_year_sales"),
         F.sum("retail").cast("long").alias("retail"), F.sum("website").cast("long").alias("website"))
-    return wide.where(F.col("frequency") > 0).select(
-        *[c for c in wide.columns if c not in ("first", "retail", "website")],
-        F.col("first.year").alias("first_year"), F.col("first.amount").cast("decimal(28,2)").alias("first_year_sales"),
-        "retail", "website")
+    return wide.where(F.col("frequency") > 0)
 
 
 def period_sums(headers: DataFrame, order_detail: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
