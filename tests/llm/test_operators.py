@@ -167,6 +167,14 @@ def test_small_source_that_no_shard_draws(spark):
     assert taken == {1: large * mixing.BLOCK_WORDS, 2: 30}
 
 
+def test_taken_blocks_are_never_broadcast(docs):
+    rows = mixing.words_taken(docs)
+    rows.collect()
+    ran = rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"SortMergeJoin \[source_no#\d+, block#\d+L\]", ran)
+    assert not re.search(r"BroadcastHashJoin \[source_no#\d+\], \[source_no#\d+\], Inner, BuildLeft", ran)
+
+
 def test_passages_of_earlier_documents_go(docs, empty):
     texts, first = texts_of(docs), {}
     for k in sorted(texts):
