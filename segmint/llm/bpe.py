@@ -38,6 +38,8 @@ class BytePairEncoder:
     def __init__(self, rank_lines: bytes):
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_lines.splitlines())}
         self.entries = {rank: entry for entry, rank in self.ranks.items()}
+        self.table = np.full(max(self.entries, default=-1) + 1, None, object)
+        self.table[list(self.entries)] = list(self.entries.values())
         self.split = regex.compile(SPLIT).findall
         whole = {entry for entry, rank in self.ranks.items() if self.merged(entry) == [rank]}
         self.reach = max(map(len, whole))
@@ -130,6 +132,10 @@ class BytePairEncoder:
             return self._encode_chunk(text)
         return self._encode_chunk(first) + b"".join(found)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(self.table[ids].tolist())
+
 
 def _remember(known: dict[str, bytes], key: str, ids: bytes) -> None:
     if len(key) < 64:
@@ -172,9 +178,9 @@ def encode_texts(docs: DataFrame, rank_lines: bytes) -> DataFrame:
 def decode_ids(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     """``doc_id, ids, decoded``: adds the bytes that the ids stand for."""
     def run(batches):
-        entry = encoder_for(rank_lines).entries.__getitem__
+        decode = encoder_for(rank_lines).decode
         for batch in batches:
-            decoded = [b"".join(map(entry, ids.values.to_pylist())) for ids in batch.column("ids")]
+            decoded = [decode(ids.values.to_numpy()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("ids"), pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
