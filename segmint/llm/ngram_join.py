@@ -33,7 +33,9 @@ SPARE_BLOCKS, SPARE_SHARE = 3, 2
 #: Column blocks over which overlap counts are accumulated.
 COUNT_BLOCKS = 4
 #: Block fingerprints gathered before a batch is packed.
-BATCH_KEYS = 1_000_000
+BATCH_KEYS = 500_000
+#: Bytes of text whose block fingerprints one task holds at once.
+SLICE_BYTES = 8 << 20
 _SKETCH = [f"p{k}" for k in range(4)]
 _ROWS = "slice int, kind int, sets binary, counts binary, keys binary, docs binary, sizes binary, sketch binary"
 _FOUND = "doc_id long, set_id long, n_shingles long, need_0 long, need_1 long, wide array<long>, " + ", ".join(f"{p} long" for p in _SKETCH) + ", key long, held long"
@@ -275,7 +277,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     repeated results. Sets are compared by 64-bit fingerprints.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    slices = slices_for(docs, "text")
+    slices = slices_for(docs, "text", SLICE_BYTES)
     rows = stored(docs.mapInArrow(_incidence(n, percent, slices), _ROWS).repartitionById(slices, "slice")
                   .mapInArrow(_shared_blocks, _FOUND), "blocks")
     documents = rows.where("key is null")

@@ -167,6 +167,13 @@ def test_small_source_that_no_shard_draws(spark):
     assert taken == {1: large * mixing.BLOCK_WORDS, 2: 30}
 
 
+def test_drawn_pieces_are_never_broadcast(docs):
+    mixed = mixing.mixed_documents(docs)
+    mixed.collect()
+    ran = mixed._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "SortMergeJoin [doc_id" in ran and "Broadcast" not in ran
+
+
 def test_taken_blocks_are_never_broadcast(docs):
     rows = mixing.words_taken(docs)
     rows.collect()
