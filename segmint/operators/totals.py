@@ -44,18 +44,22 @@ def _rows(df: DataFrame, **found: Column) -> DataFrame:
 
 def profile_sums(headers: DataFrame, order_detail: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
                  order_filter: Column | None = None) -> DataFrame:
-    """Profile sums of validated headers and raw order lines, one row per key; all customer ids, known or not."""
+    """Profile sums of validated headers and raw order lines, one row per key; all customer ids, known or not.
+
+    ``headers`` is read four times and should be materialised.
+    """
     raw = cleaning.raw_order_headers(headers)
     clean = cleaning.clean_orders(raw)
     if order_filter is not None:
         clean = clean.where(order_filter)
-    lines = (cleaning.positive_lines(order_detail).where(F.col("product_id").isNotNull())
-             .join(clean.select("order_id", "customer_id", "order_ts"), "order_id"))
-    per_order = lines.groupBy("order_id", "customer_id", "order_ts").agg(
+    lines = cleaning.positive_lines(order_detail).where(F.col("product_id").isNotNull())
+    # Folded by order id alone, there are fewer rows to sort for the join.
+    per_order = lines.groupBy("order_id").agg(
         F.sum("amount").alias("amount"), F.sum("discount").alias("discount"), F.count(F.lit(1)).alias("lines"))
-    visits = per_order.groupBy("customer_id", "order_ts").agg(
+    visits = per_order.join(clean.select("order_id", "customer_id", "order_ts"), "order_id").groupBy("customer_id", "order_ts").agg(
         F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in ("amount", "discount", "lines")])
-    products = lines.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
+    products = lines.select("order_id", "product_id").join(
+        clean.select("order_id", "customer_id"), "order_id").groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
     years = clean.groupBy("customer_id", "year").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("amount"))
     channels = raw.groupBy("customer_id").agg(
         F.count_if(F.col("channel") == config.retail_channel).alias("retail"),
@@ -91,9 +95,8 @@ def period_sums(headers: DataFrame, order_detail: DataFrame, config: Segmentatio
     """Revenue and orders per customer and calendar week of the report years, split where a month or year ends."""
     first_day = F.lit(f"{config.report_after_year + 1}-01-01 00:00:00").cast("timestamp_ntz")
     orders = cleaning.clean_orders(cleaning.raw_order_headers(headers)).where(F.col("order_ts") >= first_day)
-    per_order = (cleaning.positive_lines(order_detail)
-                 .join(orders.select("order_id", "customer_id", "order_ts"), "order_id")
-                 .groupBy("order_id", "customer_id", "order_ts").agg(F.sum("amount").alias("revenue")))
+    per_order = (cleaning.positive_lines(order_detail).groupBy("order_id").agg(F.sum("amount").alias("revenue"))
+                 .join(orders.select("order_id", "customer_id", "order_ts"), "order_id"))
     parts = calendar_columns("order_ts")
     return (per_order.select("customer_id", *[parts[p].alias(p) for p in PERIODS], "revenue")
             .groupBy(*PERIOD_KEYS)

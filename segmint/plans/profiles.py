@@ -61,6 +61,11 @@ class ProfileRun:
     def headers(self) -> DataFrame:
         return cleaning.validate_headers(self.tables.order_header)
 
+    @cached_property
+    def merged_orders(self) -> DataFrame:
+        """:attr:`headers`, merged once and kept by order id for the steps that read them several times."""
+        return cut_lineage(self.headers)
+
     @cached_property
     def lines(self) -> DataFrame:
         return cleaning.validate_lines(self.tables.order_detail, self.tables.order_header)
@@ -118,7 +123,7 @@ class ProfileRun:
 
         Orders are folded per customer first; the customer tables are joined at that grain.
         """
-        sums = totals.profile_sums(self.headers, self.tables.order_detail, self.config, self.order_filter)
+        sums = totals.profile_sums(self.merged_orders, self.tables.order_detail, self.config, self.order_filter)
         return self.profiled_customers(totals.customer_frame(sums))
 
     def known_customers(self, rows: DataFrame) -> DataFrame:

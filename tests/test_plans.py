@@ -68,3 +68,9 @@ def test_orders_are_folded_before_customers_are_joined(spark, build):
     assert joins and folds and max(joins) < max(folds)
     depth = lambda k: len(plan[k]) - len(plan[k].lstrip(" :+-"))
     assert max(map(depth, joins)) < max(map(depth, folds))
+
+
+def test_order_versions_are_merged_once(spark):
+    """The sums of a customer read orders that were merged before, not one merge each."""
+    plan = profiles.run(spark, scale_dir("sf0.001")).build_customer_base()._jdf.queryExecution().optimizedPlan().toString()
+    assert "rows_at_load" not in plan
