@@ -121,7 +121,7 @@ def run_segmentation(spark: SparkSession, source: str | Tables, store: PublishSt
         return
     run = ProfileRun(_tables(spark, source))
     entries = []
-    entries += store.write_version("quarantine_orders", run.headers.where(F.col("defect").isNotNull()), [], ())
+    entries += store.write_version("quarantine_orders", run.merged_orders.where(F.col("defect").isNotNull()), [], ())
     entries += store.write_version("quarantine_lines", run.lines.where(F.col("defect").isNotNull()), [], ())
     _stop(stop_at, "after_quarantine")
     profiles = _profile_rows(run)
