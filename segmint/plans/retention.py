@@ -28,7 +28,7 @@ ORDER_STEPS, QUARTER_STEPS, RECENT_STEPS = 16, 16, 4
 
 def _clean_headers(run: ProfileRun) -> DataFrame:
     """Clean orders of all customer ids; customers are looked up after the orders are folded."""
-    return cleaning.clean_orders(cleaning.raw_order_headers(run.headers))
+    return cleaning.clean_orders(cleaning.raw_order_headers(run.merged_orders))
 
 
 # -- repeat purchases ---------------------------------------------------------------------
