@@ -32,6 +32,8 @@ from segmint.llm.components import connected_components
 SPARE_BLOCKS, SPARE_SHARE = 3, 2
 #: Column blocks over which overlap counts are accumulated.
 COUNT_BLOCKS = 4
+#: Blocks before the present one that two rows compare, so as not to be paired in each block they share.
+EARLIER_BLOCKS = 8
 #: Block fingerprints gathered before a batch is packed.
 BATCH_KEYS = 500_000
 #: Bytes of text whose block fingerprints one task holds at once.
@@ -215,6 +217,20 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
+def _across(placed: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
+    """Rows ``x`` and ``y`` of different components that share a block and leave room for a link.
+
+    ``placed`` has the key, node and component of each row in a block. Rows with long passages in
+    common share many blocks. Each row knows its last few blocks before this one, in order of keys;
+    two rows that share one of those have met there. Their first common block always pairs them.
+    """
+    before = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_BLOCKS, -1)
+    rows = placed.withColumn("earlier", F.collect_list("key").over(before)).join(ranked, "node")
+    return rows.alias("x").join(rows.alias("y"), "key").where(
+        (F.col("x.component") < F.col("y.component")) & _like_sizes(percent) & _like_sketches(percent)
+        & ~F.arrays_overlap("x.earlier", "y.earlier"))
+
+
 def _column_blocks(n: int):
     """Incidence rows cut into column blocks: (node, block, columns)."""
     step = (1 << 32) // COUNT_BLOCKS
@@ -306,10 +322,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     placed = members.where("held > 2").join(components, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(mixed.select("key"), "key"), "placed").join(ranked, "node")
-    across = placed.alias("x").join(placed.alias("y"), "key").where(
-        (F.col("x.component") < F.col("y.component")) & _like_sizes(percent) & _like_sketches(percent))
-    more = _linked(_pairs(across).join(tried, ["a", "b"], "left_anti"), sets, docs, n, percent)
+    placed = stored(placed.join(mixed.select("key"), "key"), "placed")
+    more = _linked(_pairs(_across(placed, ranked, percent)).join(tried, ["a", "b"], "left_anti"), sets, docs, n, percent)
     if not more.isEmpty():
         components = stored(connected_components(links.union(more)), "components")
 

@@ -92,6 +92,16 @@ def test_links_among_documents_that_share_a_passage(spark):
     assert {r.doc_id: r.component_id for r in got} == {k: k % 100 for k, _ in rows}
 
 
+def test_rows_that_share_many_blocks_are_paired_once(spark):
+    """Nodes 1 to 4 share blocks 0 to 39, and only nodes 1 and 5 share block 40."""
+    held = [(key, node, node) for key in range(40) for node in range(1, 5)] + [(40, 1, 1), (40, 5, 5)]
+    placed = spark.createDataFrame(held, "key long, node long, component long")
+    ranked = spark.range(1, 6).select(F.col("id").alias("node"), F.lit(100).alias("n_shingles"),
+                                      *[F.lit(0).cast("long").alias(f"p{k}") for k in range(4)])
+    got = ngram_join._across(placed, ranked, 80).select("x.node", F.col("y.node").alias("other")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 4), (3, 4)]
+
+
 def test_large_group_of_near_copies(spark):
     """Copies of one text, each changed in up to three places: links exist between few of them only."""
     rng, base = random.Random(1), [f"w{k}" for k in range(150)]
